@@ -98,10 +98,12 @@ def keep_condition(rules: MarketRules = DEFAULT_RULES) -> Column:
     )
 
 
-def clean_sales(df: DataFrame, rules: MarketRules = DEFAULT_RULES) -> DataFrame:
+def clean_sales(df: DataFrame, rules: MarketRules = DEFAULT_RULES, carry: list[str] | None = None) -> DataFrame:
     """Kept sales, typed, with district and price per square metre (a mean of ratios downstream).
 
     Repeated lines stay repeated; every kept line counts as one transaction.
+    ``carry`` names extra input columns passed through unchanged (e.g. the
+    delivered file a line came from).
     """
     df = with_sale_columns(df, ["id_mutation", "date_mutation", "nom_commune"])
     # The cheap string tests come first so that Parquet can skip on them.
@@ -118,6 +120,7 @@ def clean_sales(df: DataFrame, rules: MarketRules = DEFAULT_RULES) -> DataFrame:
         F.col("_price").alias("valeur_fonciere"),
         F.col("_area").alias("surface_reelle_bati"),
         (F.col("_price") / F.col("_area")).alias("prix_m2"),
+        *(carry or []),
     )
 
 
