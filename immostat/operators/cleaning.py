@@ -19,6 +19,7 @@ from immostat.functions.parsing import (
     whole_number,
 )
 from immostat.functions.rounding import half_up
+from immostat import sql_macros as M
 from immostat.rules import DEFAULT_RULES, MarketRules
 from immostat.schemas import MONEY, PRICE
 
@@ -231,3 +232,60 @@ def measure_cast_table(df: DataFrame) -> DataFrame:
     ).select("p.*")
     counts = pairs.groupBy("column_name", "raw_value").agg(F.count(F.lit(1)).alias("lines"))
     return counts.select("column_name", "raw_value", lenient_number("raw_value").alias("value"), "lines")
+
+
+# DuckDB statements of what the cleaning queries return, over the raw table ``mutations``.
+_CP = M.postal("code_postal")
+
+CLEAN_SALES_SQL = f"""WITH {M.cleaned_sales_cte()}
+SELECT id_mutation, code_postal, CAST(arrondissement AS INTEGER) AS arrondissement, date_mutation, nom_commune,
+       valeur_fonciere, surface_reelle_bati, prix_m2
+FROM clean"""
+
+POSTAL_CODE_TABLE_SQL = f"""SELECT raw_code, {M.postal('raw_code')} AS code_postal,
+       CAST({M.district(M.postal('raw_code'))} AS INTEGER) AS arrondissement, lines
+FROM (SELECT code_postal AS raw_code, COUNT(*) AS lines FROM mutations GROUP BY code_postal) t"""
+
+MEASURE_CAST_TABLE_SQL = f"""SELECT column_name, raw_value, {M.number('raw_value')} AS value, COUNT(*) AS lines
+FROM (SELECT 'valeur_fonciere' AS column_name, valeur_fonciere AS raw_value FROM mutations
+      UNION ALL SELECT 'surface_reelle_bati', surface_reelle_bati FROM mutations) t
+GROUP BY column_name, raw_value"""
+
+SEGMENT_COUNTS_SQL = f"""SELECT {_CP} AS code_postal, COUNT(*) AS lines
+FROM mutations
+WHERE type_local = 'Appartement' AND nature_mutation = 'Vente' AND starts_with({_CP}, '75')
+GROUP BY 1"""
+
+CLEANED_TABLE_ROWS_SQL = f"""WITH {M.cleaned_sales_cte()}
+SELECT date_mutation, nature_mutation, {M.money('valeur_fonciere', 15)} AS valeur_fonciere, code_postal, nom_commune,
+       type_local, {M.money('surface_reelle_bati')} AS surface_reelle_bati,
+       CAST(CASE WHEN {M.number('nombre_pieces_principales')} = floor({M.number('nombre_pieces_principales')})
+            THEN {M.number('nombre_pieces_principales')} END AS INTEGER) AS nombre_pieces_principales,
+       CAST(year(date_mutation) AS INTEGER) AS annee
+FROM clean"""
+
+_ANNOTATED = f"""(SELECT *, {_CP} AS cp, {M.district(_CP)} AS district,
+        {M.number('valeur_fonciere')} AS price, {M.number('surface_reelle_bati')} AS area
+ FROM mutations)"""
+
+REJECTED_ROWS_BY_REASON_SQL = f"""WITH r AS (
+  SELECT CASE
+    WHEN type_local IS DISTINCT FROM 'Appartement' THEN 'type'
+    WHEN nature_mutation IS DISTINCT FROM 'Vente' THEN 'nature'
+    WHEN cp IS NULL OR NOT starts_with(cp, '75') THEN 'postal_prefix'
+    WHEN district IS NULL THEN 'postal_range'
+    WHEN area IS NULL OR area < 9 OR area > 500 THEN 'area'
+    WHEN price IS NULL OR price <= 10000 THEN 'price'
+    ELSE 'kept' END AS reason
+  FROM {_ANNOTATED} a)
+SELECT reasons.reason, COALESCE(COUNT(r.reason), 0) AS lines
+FROM (VALUES ('type'), ('nature'), ('postal_prefix'), ('postal_range'), ('area'), ('price'), ('kept')) reasons(reason)
+LEFT JOIN r ON r.reason = reasons.reason
+GROUP BY reasons.reason"""
+
+OUTLIER_QUARANTINE_SQL = f"""SELECT id_mutation, cp AS code_postal, valeur_fonciere, surface_reelle_bati,
+  CASE WHEN bad_area AND bad_price THEN 'both' WHEN bad_area THEN 'area' ELSE 'price' END AS reason
+FROM (SELECT *, (area IS NULL OR area < 9 OR area > 500) AS bad_area, (price IS NULL OR price <= 10000) AS bad_price
+      FROM {_ANNOTATED} a
+      WHERE type_local = 'Appartement' AND nature_mutation = 'Vente' AND district IS NOT NULL) q
+WHERE bad_area OR bad_price"""

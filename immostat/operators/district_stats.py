@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from immostat import sql_macros as M
 from immostat.functions.rounding import half_up
 from immostat.operators.ordered_stats import group_stats
 from immostat.rules import DEFAULT_RULES, MarketRules
@@ -106,3 +107,34 @@ def global_stats(clean: DataFrame) -> DataFrame:
         (F.col("value_sum") / F.col("n")).alias("prix_moyen_global"),
         F.col("n").cast("bigint").alias("total_transactions"),
     )
+
+
+# DuckDB statements of the district statistics over the raw table ``mutations``.
+def _district_sql(period_select: str, period_group: str, where: str = "") -> str:
+    return f"""WITH {M.cleaned_sales_cte()}
+SELECT printf('%05d', 75000 + arrondissement) AS code_postal, CAST(arrondissement AS INTEGER) AS arrondissement,
+       {period_select},
+       {M.money('avg(prix_m2)')} AS prix_m2_moyen, {M.money('median(prix_m2)')} AS prix_m2_median,
+       {M.money('min(prix_m2)')} AS prix_m2_min, {M.money('max(prix_m2)')} AS prix_m2_max,
+       COUNT(*) AS nb_transactions, {M.money('avg(surface_reelle_bati)')} AS surface_moyenne
+FROM clean {where}
+GROUP BY arrondissement{period_group}"""
+
+
+DISTRICT_STATS_FIXED_SQL = _district_sql("2023 AS annee, 1 AS mois", "")
+
+DISTRICT_STATS_MONTHLY_SQL = _district_sql(
+    "CAST(year(date_mutation) AS INTEGER) AS annee, CAST(month(date_mutation) AS INTEGER) AS mois",
+    ", year(date_mutation), month(date_mutation)",
+    "WHERE date_mutation IS NOT NULL",
+)
+
+GLOBAL_STATS_SQL = f"""WITH {M.cleaned_sales_cte()}
+SELECT median(prix_m2) AS prix_median_global, avg(prix_m2) AS prix_moyen_global, COUNT(*) AS total_transactions
+FROM clean"""
+
+TOP_DISTRICTS_BY_MEDIAN_SQL = f"""SELECT CAST(row_number() OVER (ORDER BY prix_m2_median DESC NULLS FIRST, code_postal) AS INTEGER) AS rank,
+       code_postal, prix_m2_median, prix_m2_moyen, nb_transactions, surface_moyenne
+FROM ({DISTRICT_STATS_FIXED_SQL}) d
+ORDER BY prix_m2_median DESC NULLS FIRST, code_postal
+LIMIT 20"""

@@ -12,8 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from immostat import sql_macros as M
 from immostat.functions.parsing import iso_date, lenient_number, normalise_postal_code
 from immostat.functions.rounding import half_up
+from immostat.operators.cleaning import CLEANED_TABLE_ROWS_SQL
 from immostat.operators.ordered_stats import group_stats
 from immostat.schemas import EVOLUTION_COLUMNS
 
@@ -75,3 +77,26 @@ def national_sales(mutations: DataFrame) -> DataFrame:
 def postal_code_series(evolution: DataFrame, code: str) -> DataFrame:
     """Evolution rows of one postal code, compared as text."""
     return evolution.where(F.col("code_postal") == F.lit(code))
+
+
+# DuckDB statements of the evolution view over the raw table ``mutations``.
+def _evolution_sql(source: str) -> str:
+    ratio = "(CAST(valeur_fonciere AS DOUBLE) / CAST(surface_reelle_bati AS DOUBLE))"
+    return f"""SELECT code_postal, nom_commune, CAST(year(date_mutation) AS INTEGER) AS annee,
+       CAST(month(date_mutation) AS INTEGER) AS mois, COUNT(*) AS nb_transactions,
+       CAST(round(avg({ratio}), 0) AS DECIMAL(16,0)) AS prix_moyen_m2, median({ratio}) AS prix_median_m2
+FROM ({source}) s
+WHERE surface_reelle_bati > 0 AND valeur_fonciere > 0
+GROUP BY code_postal, nom_commune, year(date_mutation), month(date_mutation)"""
+
+
+MONTHLY_EVOLUTION_SQL = _evolution_sql(CLEANED_TABLE_ROWS_SQL)
+
+NATIONAL_MONTHLY_EVOLUTION_SQL = _evolution_sql(
+    f"""SELECT {M.postal('code_postal')} AS code_postal, nom_commune, {M.iso_date('date_mutation')} AS date_mutation,
+       {M.money(M.number('valeur_fonciere'), 18)} AS valeur_fonciere,
+       {M.money(M.number('surface_reelle_bati'), 18)} AS surface_reelle_bati
+FROM mutations"""
+)
+
+POSTAL_CODE_EVOLUTION_SQL = f"SELECT * FROM ({MONTHLY_EVOLUTION_SQL}) e WHERE code_postal = '75015'"

@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from immostat import sql_macros as M
 from immostat.functions.parsing import lenient_number
 from immostat.operators.cleaning import keep_condition, with_sale_columns
 from immostat.rules import DEFAULT_RULES, MarketRules
+from immostat.schemas import MUTATION_COLUMNS
 
 
 class QualityGateError(RuntimeError):
@@ -116,3 +118,40 @@ def quality_run_history(log: DataFrame, rules: MarketRules = DEFAULT_RULES) -> D
         .agg(F.count(F.lit(1)).alias("attempts"), F.count_if(failed).alias("failed_attempts"))
         .withColumn("passed", F.col("failed_attempts") < F.col("attempts"))
     )
+
+
+# DuckDB statements of what the quality queries return, over ``mutations`` and ``qualite_runs``.
+_ALL_COLUMNS = ", ".join(MUTATION_COLUMNS)
+
+ROW_FUNNEL_SQL = f"""WITH {M.cleaned_sales_cte()}
+SELECT (SELECT COUNT(*) FROM mutations) AS rows_parsed, (SELECT COUNT(*) FROM clean) AS rows_kept"""
+
+DUPLICATE_GROUPS_SQL = f"""SELECT {_ALL_COLUMNS}, COUNT(*) AS copies FROM mutations
+GROUP BY {_ALL_COLUMNS} HAVING COUNT(*) > 1"""
+
+DUPLICATE_COUNT_SQL = f"""SELECT CAST(COALESCE(SUM(copies - 1), 0) AS BIGINT) AS nb_doublons
+FROM (SELECT COUNT(*) AS copies FROM mutations GROUP BY {_ALL_COLUMNS}) g"""
+
+QUALITY_PROFILE_SQL = f"""WITH {M.cleaned_sales_cte()},
+totals AS (
+  SELECT COUNT(*) AS nb_total,
+         COUNT(*) FILTER (WHERE {M.number('valeur_fonciere')} <= 10000) AS nb_prix_aberrant,
+         COUNT(*) FILTER (WHERE {M.number('surface_reelle_bati')} < 9 OR {M.number('surface_reelle_bati')} > 500)
+           AS nb_surface_aberrante
+  FROM mutations),
+dups AS (SELECT COALESCE(SUM(copies - 1), 0) AS nb_doublons
+         FROM (SELECT COUNT(*) AS copies FROM mutations GROUP BY {_ALL_COLUMNS}) g)
+SELECT nb_total, (SELECT COUNT(*) FROM clean) AS nb_valides,
+       CASE WHEN nb_total = 0 THEN 0.0 ELSE (SELECT COUNT(*) FROM clean) * 100.0 / nb_total END AS taux_validite,
+       nb_prix_aberrant, nb_surface_aberrante, CAST(nb_doublons AS BIGINT) AS nb_doublons
+FROM totals, dups"""
+
+QUALITY_GATE_SQL = f"""SELECT taux_validite, taux_validite >= 0.1 AS passed
+FROM ({QUALITY_PROFILE_SQL}) p"""
+
+QUALITY_CONTROL_SQL = f"""SELECT *, taux_validite >= 0.1 AS passed FROM ({QUALITY_PROFILE_SQL}) p"""
+
+QUALITY_RUN_HISTORY_SQL = """SELECT CAST(date_run AS DATE) AS run_date, COUNT(*) AS attempts,
+       COUNT(*) FILTER (WHERE taux_validite < 0.1) AS failed_attempts,
+       COUNT(*) FILTER (WHERE taux_validite < 0.1) < COUNT(*) AS passed
+FROM qualite_runs GROUP BY 1"""

@@ -57,9 +57,8 @@ def top_by_median(stats: DataFrame, limit: int) -> DataFrame:
 
 def _fixed(value: Column, fmt: str, width: int, digits: int | None = None) -> Column:
     """Format a value right-aligned; decimals are rounded half to even first; null gives blanks."""
-    if digits is not None:
-        value = F.bround(value, digits).cast("double")
-    return F.coalesce(F.format_string(fmt, value), F.lit(" " * width))
+    shown = value if digits is None else F.bround(value, digits).cast("double")
+    return F.when(value.isNotNull(), F.format_string(fmt, shown)).otherwise(F.lit(" " * width))
 
 
 def report_lines(ranking: DataFrame) -> DataFrame:
@@ -69,7 +68,7 @@ def report_lines(ranking: DataFrame) -> DataFrame:
     | transactions (7) | mean area (8, one decimal) followed by ' m²'.
     """
     line = F.concat(
-        F.coalesce(F.format_string("%-10s", F.col("code_postal")), F.lit(" " * 10)),
+        _fixed(F.col("code_postal"), "%-10s", 10),
         F.lit(" | "),
         _fixed(F.col("prix_m2_median"), "%15.0f", 15, 0),
         F.lit(" | "),
@@ -81,3 +80,35 @@ def report_lines(ranking: DataFrame) -> DataFrame:
         F.lit(" m²"),
     )
     return ranking.select("rank", line.alias("line"))
+
+
+# DuckDB statements of the ranking and report over a district price table.
+def ranking_sql(table: str = "prix_m2_arrondissement", year: int = 2023) -> str:
+    order = "prix_m2_median DESC NULLS FIRST, code_postal, mois"
+    return f"""SELECT CAST(row_number() OVER (ORDER BY {order}) AS INTEGER) AS rank, code_postal,
+       CAST(mois AS INTEGER) AS mois, prix_m2_median, prix_m2_moyen, nb_transactions, surface_moyenne
+FROM {table} WHERE annee = {year}
+ORDER BY {order}
+LIMIT 20"""
+
+
+def report_sql(table: str = "prix_m2_arrondissement", year: int = 2023) -> str:
+    def fixed(col: str, fmt: str, width: int, digits: int | None) -> str:
+        value = col if digits is None else f"CAST(round_even({col}, {digits}) AS DOUBLE)"
+        return f"COALESCE(printf('{fmt}', {value}), repeat(' ', {width}))"
+
+    line = " || ' | ' || ".join(
+        [
+            "COALESCE(printf('%-10s', code_postal), repeat(' ', 10))",
+            fixed("prix_m2_median", "%15.0f", 15, 0),
+            fixed("prix_m2_moyen", "%15.0f", 15, 0),
+            fixed("nb_transactions", "%7d", 7, None),
+            fixed("surface_moyenne", "%8.1f", 8, 1),
+        ]
+    )
+    return f"SELECT rank, {line} || ' m²' AS line FROM ({ranking_sql(table, year)}) r"
+
+
+MARKET_RANKING_SQL = ranking_sql()
+
+MARKET_REPORT_SQL = report_sql()

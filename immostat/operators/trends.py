@@ -81,3 +81,43 @@ def compact_history(history: DataFrame) -> DataFrame:
         history,
         [F.col("variation_pct").alias("_v"), F.col("prix_courant").alias("_c"), F.col("prix_precedent").alias("_p")],
     ).select(*TREND_COLUMNS, "created_at")
+
+
+# DuckDB statements of the trend queries over ``prix_m2_arrondissement`` and ``stats_marche``.
+def _variations_sql(where: str) -> str:
+    # Exact change in hundredths of a percent, rounded half away from zero with integer arithmetic.
+    n = "((CAST(cur * 100 AS HUGEINT) - CAST(prev * 100 AS HUGEINT)) * 10000)"
+    d = "CAST(prev * 100 AS HUGEINT)"
+    rounded = f"(sign({n}) * sign({d}) * ((abs({n}) * 2 + abs({d})) // (2 * abs({d}))))"
+    return f"""SELECT CAST(arrondissement AS INTEGER) AS arrondissement, cur AS prix_courant, prev AS prix_precedent,
+       CASE WHEN cur IS NULL OR prev IS NULL OR prev = 0 THEN NULL
+            ELSE CAST(CAST({rounded} AS DECIMAL(38,0)) * 0.01 AS DECIMAL(18,2)) END AS variation_pct,
+       CAST(annee AS INTEGER) AS annee, CAST(mois AS INTEGER) AS mois
+FROM (SELECT arrondissement, prix_m2_median AS cur,
+             LAG(prix_m2_median) OVER (PARTITION BY arrondissement ORDER BY annee, mois) AS prev, annee, mois
+      FROM prix_m2_arrondissement {where}) s"""
+
+
+PRICE_VARIATIONS_SQL = _variations_sql("WHERE annee = 2023")
+
+PRICE_VARIATIONS_ALL_YEARS_SQL = _variations_sql("")
+
+VARIATION_ALERTS_SQL = "SELECT arrondissement, variation_pct FROM stats_marche WHERE abs(variation_pct) > 2"
+
+TREND_ANALYSIS_ALERTS_SQL = f"""{VARIATION_ALERTS_SQL}
+UNION ALL
+SELECT arrondissement, variation_pct FROM ({PRICE_VARIATIONS_SQL}) v WHERE abs(variation_pct) > 2"""
+
+VARIATION_ALERTS_LATEST_SQL = """SELECT arrondissement, annee, mois, variation_pct, created_at
+FROM (SELECT *, row_number() OVER (PARTITION BY arrondissement, annee, mois
+                                   ORDER BY created_at DESC, abs(variation_pct) DESC NULLS LAST,
+                                            variation_pct DESC NULLS LAST) AS rn
+      FROM stats_marche) s
+WHERE rn = 1 AND abs(variation_pct) > 2"""
+
+COMPACT_HISTORY_SQL = """SELECT arrondissement, prix_courant, prix_precedent, variation_pct, annee, mois, created_at
+FROM (SELECT *, row_number() OVER (PARTITION BY arrondissement, annee, mois
+                                   ORDER BY created_at DESC, variation_pct DESC NULLS LAST,
+                                            prix_courant DESC NULLS LAST, prix_precedent DESC NULLS LAST) AS rn
+      FROM stats_marche) s
+WHERE rn = 1"""

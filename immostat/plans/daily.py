@@ -20,7 +20,8 @@ from immostat.operators.cleaning import cleaned_table_rows
 from immostat.operators.evolution import monthly_evolution
 from immostat.operators.quality import QualityGateError, enforce_gate
 from immostat.plans.landing import land_raw_lines
-from immostat.plans.load import upsert_district_prices
+from immostat.operators.ranking import report_sql
+from immostat.plans.load import MERGED_DISTRICT_PRICES_SQL, upsert_district_prices
 from immostat.plans.market import market_report, trend_analysis
 from immostat.plans.quality_control import quality_control
 from immostat.plans.transform import process_lake
@@ -112,3 +113,7 @@ def daily_run(
     if gate_failure is not None:
         raise gate_failure
     return report
+
+
+# DuckDB statement of the daily run's report: the ranking of the stored table after the upsert.
+DAILY_REPORT_SQL = f"WITH merged AS ({MERGED_DISTRICT_PRICES_SQL}) {report_sql('merged', 2023)}"

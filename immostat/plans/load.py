@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from immostat.operators.cleaning import clean_sales
-from immostat.operators.district_stats import DISTRICT_STATS_COLUMNS
+from immostat.operators.district_stats import DISTRICT_STATS_FIXED_SQL
 from immostat.operators.merge import check_batch_keys, keyed_merge, merge_counts
 from immostat.operators.ordered_stats import group_stats
 from immostat.functions.rounding import half_up
@@ -154,3 +154,26 @@ def replay_deliveries_job(
     versioned.publish(replay_deliveries(target, pending, rules), table_root)
     record_applied_files(pending, progress_log)
     return n_files
+
+
+# DuckDB statements of the district upsert over ``mutations`` and ``prix_m2_arrondissement``.
+UPSERT_ROWS_PROCESSED_SQL = f"""WITH batch AS ({DISTRICT_STATS_FIXED_SQL})
+SELECT COUNT(*) FILTER (WHERE t.code_postal IS NULL) AS inserted,
+       COUNT(*) FILTER (WHERE t.code_postal IS NOT NULL) AS updated,
+       COUNT(*) AS rows_processed
+FROM batch b
+LEFT JOIN (SELECT DISTINCT code_postal, annee, mois FROM prix_m2_arrondissement) t
+  ON t.code_postal = b.code_postal AND t.annee = b.annee AND t.mois = b.mois"""
+
+MERGED_DISTRICT_PRICES_SQL = f"""WITH batch AS ({DISTRICT_STATS_FIXED_SQL})
+SELECT COALESCE(t.code_postal, b.code_postal) AS code_postal,
+       COALESCE(t.arrondissement, b.arrondissement) AS arrondissement,
+       COALESCE(t.annee, b.annee) AS annee, COALESCE(t.mois, b.mois) AS mois,
+       CASE WHEN b.code_postal IS NULL THEN t.prix_m2_moyen ELSE b.prix_m2_moyen END AS prix_m2_moyen,
+       CASE WHEN b.code_postal IS NULL THEN t.prix_m2_median ELSE b.prix_m2_median END AS prix_m2_median,
+       CASE WHEN b.code_postal IS NULL THEN t.prix_m2_min ELSE b.prix_m2_min END AS prix_m2_min,
+       CASE WHEN b.code_postal IS NULL THEN t.prix_m2_max ELSE b.prix_m2_max END AS prix_m2_max,
+       CASE WHEN b.code_postal IS NULL THEN t.nb_transactions ELSE b.nb_transactions END AS nb_transactions,
+       CASE WHEN b.code_postal IS NULL THEN t.surface_moyenne ELSE b.surface_moyenne END AS surface_moyenne
+FROM prix_m2_arrondissement t
+FULL OUTER JOIN batch b ON t.code_postal = b.code_postal AND t.annee = b.annee AND t.mois = b.mois"""
