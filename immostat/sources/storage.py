@@ -53,6 +53,20 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread_small_input(df):
+    """Spread an input that scans as fewer partitions than the cluster has cores.
+
+    A small table stored as one row group scans as one task, which would run
+    all later per-row work (parsing, cleaning) on one core. Such an input is
+    redistributed round-robin; an input of real size already scans in many
+    splits and is returned unchanged, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < max(2, cores // 2):
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str):
-    """Read one stored parquet table of a data folder."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """Read one stored parquet table of a data folder, spread over the cores when it is tiny."""
+    return spread_small_input(spark.read.parquet(table_path(data_dir, name)))
