@@ -126,6 +126,10 @@ _ALL_COLUMNS = ", ".join(MUTATION_COLUMNS)
 ROW_FUNNEL_SQL = f"""WITH {M.cleaned_sales_cte()}
 SELECT (SELECT COUNT(*) FROM mutations) AS rows_parsed, (SELECT COUNT(*) FROM clean) AS rows_kept"""
 
+STREAM_FUNNEL_SQL = f"""SELECT rows_parsed, rows_kept,
+       CASE WHEN rows_parsed = 0 THEN 0.0 ELSE rows_kept * 100.0 / rows_parsed END AS taux_validite
+FROM ({ROW_FUNNEL_SQL}) f"""
+
 DUPLICATE_GROUPS_SQL = f"""SELECT {_ALL_COLUMNS}, COUNT(*) AS copies FROM mutations
 GROUP BY {_ALL_COLUMNS} HAVING COUNT(*) > 1"""
 

@@ -23,11 +23,16 @@ from immostat.plans.quality_control import append_quality_log, quality_control,
 from immostat.plans.transform import process_lake
 from immostat.plans.warehouse import Warehouse, seeded_warehouse
 from immostat.rules import DEFAULT_RULES
-from immostat.schemas import MUTATION_COLUMNS
+from immostat.schemas import LANDED_LINES_SCHEMA, MUTATION_COLUMNS, MUTATION_SCHEMA
 from immostat.sources import lake, versioned
 from immostat.sources.delivered import bad_lines, header_listing, parse_lines
 from immostat.sources.sales_table import read_cleaned_sales, write_cleaned_sales
 from immostat.sources.storage import new_run_dir, read_table
+from immostat.streaming.cleaned_sales import start_cleaned_sales_stream
+from immostat.streaming.district_stats import read_stream_stats, start_district_stats_stream
+from immostat.streaming.funnel import read_funnel, start_funnel_stream
+from immostat.streaming.landing import start_landing_stream
+from immostat.streaming.sources import run_to_end, stream_table
 
 # Period parameters of the reference workload.
 REPORT_YEAR = 2023
@@ -331,3 +336,43 @@ def run_daily_market(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return daily_run(spark, _mutations(spark, data_dir), wh, "daily", _now(), REPORT_YEAR)
 
+
+
+# Streams ---------------------------------------------------------------------------------------
+
+
+def _stream_dirs(spark: SparkSession, job: str) -> tuple[str, str]:
+    root = new_run_dir(spark, job)
+    return f"{root}/out", f"{root}/_checkpoint"
+
+
+def run_stream_cleaned_sales_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the raw lines into the cleaned-sales table; the stored table read back."""
+    out, ck = _stream_dirs(spark, "stream_cleaned_sales_append")
+    raw = stream_table(spark, data_dir, MUTATION_SCHEMA, "mutations.parquet")
+    run_to_end(start_cleaned_sales_stream(raw, out, ck))
+    return read_cleaned_sales(spark, out)
+
+
+def run_stream_quality_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running parsed and kept counts over a stream of the raw lines, after the whole table."""
+    out, ck = _stream_dirs(spark, "stream_quality_funnel")
+    raw = stream_table(spark, data_dir, MUTATION_SCHEMA, "mutations.parquet")
+    run_to_end(start_funnel_stream(raw, out, ck))
+    return read_funnel(spark, out)
+
+
+def run_stream_district_stats_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly district statistics kept current over a stream of the raw lines."""
+    out, ck = _stream_dirs(spark, "stream_district_stats_monthly")
+    raw = stream_table(spark, data_dir, MUTATION_SCHEMA, "mutations.parquet")
+    run_to_end(start_district_stats_stream(raw, out, ck))
+    return read_stream_stats(spark, out)
+
+
+def run_stream_land_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the delivered files as a stream; the final lake read back."""
+    out, ck = _stream_dirs(spark, "stream_land_deliveries")
+    lines = stream_table(spark, data_dir, LANDED_LINES_SCHEMA, "landed_lines.parquet")
+    run_to_end(start_landing_stream(lines, out, ck))
+    return landing.read_delivery_lake(spark, out)
