@@ -79,3 +79,19 @@ def kept(rec) -> bool:
         return False
     area, price = number(rec["surface_reelle_bati"]), number(rec["valeur_fonciere"])
     return area is not None and 9 <= area <= 500 and price is not None and price > 10000
+
+
+def iso_date(text):
+    import datetime as dt
+
+    if text is None or not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", text):
+        return None
+    try:
+        return dt.date.fromisoformat(text)
+    except ValueError:
+        return None
+
+
+def year(text):
+    d = iso_date(text)
+    return None if d is None else d.year
