@@ -138,3 +138,47 @@ TOP_DISTRICTS_BY_MEDIAN_SQL = f"""SELECT CAST(row_number() OVER (ORDER BY prix_m
 FROM ({DISTRICT_STATS_FIXED_SQL}) d
 ORDER BY prix_m2_median DESC NULLS FIRST, code_postal
 LIMIT 20"""
+
+
+QUARTILE_COLUMNS = [
+    "code_postal",
+    "arrondissement",
+    "annee",
+    "nb_transactions",
+    "prix_m2_q1",
+    "prix_m2_median",
+    "prix_m2_q3",
+    "ecart_interquartile",
+]
+
+
+def district_quartiles_yearly(clean: DataFrame, rules: MarketRules = DEFAULT_RULES) -> DataFrame:
+    """Exact first quartile, median and third quartile of the price per m² per district and sale year.
+
+    Quartiles interpolate between neighbouring values (continuous
+    percentiles); the spread between the quartiles shows how dispersed a
+    district's prices are, which the mean and median alone hide. Undated
+    sales are left out.
+    """
+    dated = clean.where(F.col("date_mutation").isNotNull()).withColumn("annee", F.year("date_mutation"))
+    stats = group_stats(dated, ["arrondissement", "annee"], "prix_m2", quantiles=[0.25, 0.75])
+    return stats.select(
+        F.format_string("%05d", F.lit(rules.district_base) + F.col("arrondissement")).alias("code_postal"),
+        F.col("arrondissement").cast("int").alias("arrondissement"),
+        F.col("annee").cast("int").alias("annee"),
+        F.col("n").cast("bigint").alias("nb_transactions"),
+        _money(F.col("value_q0")).alias("prix_m2_q1"),
+        _money(F.col("value_median")).alias("prix_m2_median"),
+        _money(F.col("value_q1")).alias("prix_m2_q3"),
+        _money(F.col("value_q1") - F.col("value_q0")).alias("ecart_interquartile"),
+    )
+
+
+DISTRICT_QUARTILES_YEARLY_SQL = f"""WITH {M.cleaned_sales_cte()}
+SELECT printf('%05d', 75000 + arrondissement) AS code_postal, CAST(arrondissement AS INTEGER) AS arrondissement,
+       CAST(year(date_mutation) AS INTEGER) AS annee, COUNT(*) AS nb_transactions,
+       {M.money('quantile_cont(prix_m2, 0.25)')} AS prix_m2_q1, {M.money('median(prix_m2)')} AS prix_m2_median,
+       {M.money('quantile_cont(prix_m2, 0.75)')} AS prix_m2_q3,
+       {M.money('quantile_cont(prix_m2, 0.75) - quantile_cont(prix_m2, 0.25)')} AS ecart_interquartile
+FROM clean WHERE date_mutation IS NOT NULL
+GROUP BY arrondissement, year(date_mutation)"""

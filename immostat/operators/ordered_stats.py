@@ -40,9 +40,14 @@ def group_stats(
     keys: list[str],
     value: str,
     sum_columns: list[str] | None = None,
+    quantiles: list[float] | None = None,
 ) -> DataFrame:
     """Count, sum, min, max and exact median of ``value`` per group of ``keys``.
 
+    ``quantiles`` adds a column ``value_q<i>`` per requested fraction, the
+    continuous quantile (interpolating between the two neighbouring values,
+    as ``percentile_cont`` does).
+
     Rows whose value is null are ignored, as SQL aggregates do. Null keys form
     their own groups. With no keys the result is one row over the whole input
     (count 0 and null statistics when it is empty).
@@ -87,21 +92,30 @@ def group_stats(
             "_tot": F.sum("_n").over(wk),
         }
     )
-    lo_pos = F.floor((F.col("_tot") - 1) / 2)
-    hi_pos = F.floor(F.col("_tot") / 2)
+    # Wanted positions (0-based): the two middle rows, and the two neighbours of each quantile.
+    fractions = [0.5] + list(quantiles or [])
+    wanted = []
+    for i, q in enumerate(fractions):
+        pos = F.lit(q) * (F.col("_tot") - 1)
+        wanted += [(i, "lo", F.floor(pos)), (i, "hi", F.ceil(pos))]
 
-    def target(pos):
+    def target(i, side, pos):
         inside = (pos >= F.col("_off")) & (pos < F.col("_off") + F.col("_n"))
-        return F.when(inside, F.col("_r0") + pos - F.col("_off"))
+        rid = F.col("_r0") + pos - F.col("_off")
+        return F.when(inside, F.struct(F.lit(i).alias("_q"), F.lit(side).alias("_side"), rid.alias("_rid")))
 
-    middle_ids = F.filter(F.array(target(lo_pos), target(hi_pos)), lambda x: x.isNotNull())
-    targets = blocks.select(F.explode(F.array_distinct(middle_ids)).alias("_rid"))
+    found = F.filter(F.array(*[target(i, side, pos) for i, side, pos in wanted]), lambda x: x.isNotNull())
+    targets = blocks.select(F.explode(found).alias("_t")).select("_t.*")
     n_targets = targets.count()
     fetch = F.broadcast(targets) if n_targets <= BROADCAST_TARGET_ROWS else targets
-    middles = (
-        ranked.join(fetch, "_rid")
-        .groupBy(*[F.col(k).alias(f"_m_{k}") for k in keys])
-        .agg(F.avg("_v").alias("value_median"))
+    picked = ranked.join(fetch, "_rid")
+
+    def at(i, side):
+        return F.max(F.when((F.col("_q") == i) & (F.col("_side") == side), F.col("_v")))
+
+    middles = picked.groupBy(*[F.col(k).alias(f"_m_{k}") for k in keys]).agg(
+        ((at(0, "lo") + at(0, "hi")) / 2).alias("value_median"),
+        *[at(i, side).alias(f"_{side}{i}") for i in range(1, len(fractions)) for side in ("lo", "hi")],
     )
 
     totals = blocks.groupBy(*keys).agg(
@@ -112,6 +126,13 @@ def group_stats(
         *[F.sum(f"_sum_{c}").alias(f"sum_{c}") for c in sum_columns],
     )
     on = [totals[k].eqNullSafe(middles[f"_m_{k}"]) for k in keys]
+    quantile_cols = []
+    for i in range(1, len(fractions)):
+        pos = F.lit(fractions[i]) * (F.col("n") - 1)
+        frac = pos - F.floor(pos)
+        quantile_cols.append(
+            (F.col(f"_lo{i}") + frac * (F.col(f"_hi{i}") - F.col(f"_lo{i}"))).alias(f"value_q{i - 1}")
+        )
     out = totals.join(middles, on).select(
         *keys,
         "n",
@@ -120,6 +141,7 @@ def group_stats(
         "value_max",
         "value_median",
         *[f"sum_{c}" for c in sum_columns],
+        *quantile_cols,
     )
     if synthetic:
         # A global statistic has exactly one row, even for an empty input.
@@ -127,5 +149,6 @@ def group_stats(
             F.coalesce(F.max("n"), F.lit(0)).alias("n"),
             *[F.max(c).alias(c) for c in ["value_sum", "value_min", "value_max", "value_median"]],
             *[F.max(f"sum_{c}").alias(f"sum_{c}") for c in sum_columns],
+            *[F.max(f"value_q{i}").alias(f"value_q{i}") for i in range(len(fractions) - 1)],
         )
     return out

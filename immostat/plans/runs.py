@@ -160,6 +160,11 @@ def run_approx_district_medians(spark: SparkSession, data_dir: str) -> DataFrame
     return district_stats.district_stats_monthly_approx(run_clean_sales(spark, data_dir))
 
 
+def run_district_price_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact price-per-m² quartiles per district and sale year."""
+    return district_stats.district_quartiles_yearly(run_clean_sales(spark, data_dir))
+
+
 def run_global_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Global median, mean and count of the price per m²."""
     return district_stats.global_stats(run_clean_sales(spark, data_dir))
