@@ -85,8 +85,15 @@ def annotate(df: DataFrame, rules: MarketRules = DEFAULT_RULES) -> DataFrame:
     return out.withColumn("_keep", keep)
 
 
+# Raw columns the keep rule reads.
+KEEP_INPUTS = ["type_local", "nature_mutation", "code_postal", "surface_reelle_bati", "valeur_fonciere"]
+
+
 def keep_condition(rules: MarketRules = DEFAULT_RULES) -> Column:
-    """Keep rule over raw columns, for filters and conditional counts."""
+    """Keep rule over raw columns, for filters and conditional counts.
+
+    The frame must carry :data:`KEEP_INPUTS`; see :func:`with_sale_columns`.
+    """
     cp = normalise_postal_code("code_postal")
     price = lenient_number("valeur_fonciere")
     area = lenient_number("surface_reelle_bati")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from immostat import sql_macros as M
 from immostat.functions.parsing import lenient_number
-from immostat.operators.cleaning import keep_condition, with_sale_columns
+from immostat.operators.cleaning import KEEP_INPUTS, keep_condition, with_sale_columns
 from immostat.rules import DEFAULT_RULES, MarketRules
 from immostat.schemas import MUTATION_COLUMNS
 
@@ -39,7 +39,7 @@ def single_row(*frames: DataFrame) -> DataFrame:
 
 def row_funnel(df: DataFrame, rules: MarketRules = DEFAULT_RULES) -> DataFrame:
     """Lines parsed and lines kept, in one pass (partial counts per task, one row merged)."""
-    return df.agg(
+    return with_sale_columns(df, KEEP_INPUTS).agg(
         F.count(F.lit(1)).alias("rows_parsed"),
         F.count_if(keep_condition(rules)).alias("rows_kept"),
     )
@@ -70,7 +70,7 @@ def duplicate_count(df: DataFrame, columns: list[str] | None = None) -> DataFram
 def quality_profile(df: DataFrame, rules: MarketRules = DEFAULT_RULES, columns: list[str] | None = None) -> DataFrame:
     """Totals, validity rate, outliers and surplus duplicates of a parsed batch, as one row."""
     columns = columns or df.columns
-    d = with_sale_columns(df, ["valeur_fonciere", "surface_reelle_bati"])
+    d = with_sale_columns(df, KEEP_INPUTS)
     price = lenient_number("valeur_fonciere")
     area = lenient_number("surface_reelle_bati")
     counts = d.agg(

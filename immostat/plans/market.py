@@ -21,10 +21,25 @@ def market_report(stored: DataFrame, year: int, rules: MarketRules = DEFAULT_RUL
     return report_lines(market_ranking(stored, year, rules))
 
 
-def append_trends(stored: DataFrame, history_root: str, year: int, run_ts: datetime) -> None:
-    """Append the year's month-over-month variations to the trend history, stamped with the run time."""
+def append_trends(stored: DataFrame, history_root: str, year: int, run_ts: datetime, mode: str = "append") -> None:
+    """Write the year's month-over-month variations to the trend history, stamped with the run time.
+
+    ``append`` adds them to the history (each run appends the year again, so
+    a district-month can be stored many times); ``replace_year`` keeps one
+    copy per run year by replacing that year's partition of a history stored
+    partitioned by ``annee``.
+    """
     rows = price_variations(stored, year).withColumn("created_at", timestamp_literal(run_ts))
-    rows.coalesce(1).write.mode("append").parquet(history_root)
+    if mode == "replace_year":
+        (
+            rows.coalesce(1)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("annee")
+            .parquet(history_root)
+        )
+    else:
+        rows.coalesce(1).write.mode("append").parquet(history_root)
 
 
 def read_trend_history(spark: SparkSession, history_root: str) -> DataFrame:
@@ -38,13 +53,14 @@ def trend_analysis(
     year: int,
     run_ts: datetime,
     rules: MarketRules = DEFAULT_RULES,
+    mode: str = "append",
 ) -> DataFrame:
-    """Append the year's variations, then return (and log) every alert of the whole history.
+    """Write the year's variations, then return (and log) every alert of the whole history.
 
     The history has one row per district-month per run, so the alert list is
     small; it is streamed to the log partition by partition.
     """
-    append_trends(stored, history_root, year, run_ts)
+    append_trends(stored, history_root, year, run_ts, mode)
     alerts = variation_alerts(read_trend_history(spark, history_root), rules)
     for row in alerts.toLocalIterator():
         log.warning("Strong variation: district %s -> %s%%", row["arrondissement"], row["variation_pct"])
