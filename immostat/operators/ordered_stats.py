@@ -32,7 +32,7 @@ from immostat.sources.storage import shared_dir
 # monotonically_increasing_id() = partition index << 33 | row offset in the partition
 _OFFSET_BITS = 33
 # Largest middle-row list broadcast to the sorted rows; beyond it a shuffle join is used.
-BROADCAST_TARGET_ROWS = 2_000_000
+BROADCAST_TARGET_ROWS = 500_000
 
 
 def group_stats(
