@@ -34,7 +34,7 @@ from immostat.streaming.funnel import read_funnel, start_funnel_stream
 from immostat.streaming.landing import start_landing_stream
 from immostat.streaming.sources import run_to_end, stream_table
 
-# Period parameters of the reference workload.
+# Parameters of the daily workload: the report year, the lake partition read back, the looked-up code.
 REPORT_YEAR = 2023
 LAKE_READ_YEAR = 2023
 LAKE_READ_DEPT = "75"

@@ -1,4 +1,4 @@
-"""Plain-Python statements of the delivered-file rules, used as independent references in tests."""
+"""Plain-Python statements of the delivered-file rules, used as independent statements of the expected results in tests."""
 
 from __future__ import annotations
 
