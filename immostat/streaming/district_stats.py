@@ -87,8 +87,8 @@ def update_batch(batch: DataFrame, batch_id: int, root: str, rules: MarketRules
         )
         .select(*[f.name for f in ROW_SCHEMA.fields])
     ).persist()
+    touched = kept.select(*GROUP_KEYS).distinct().persist()
     try:
-        touched = kept.select(*GROUP_KEYS).distinct().persist()
         if touched.isEmpty():
             return
         (
@@ -104,8 +104,8 @@ def update_batch(batch: DataFrame, batch_id: int, root: str, rules: MarketRules
         previous = read_stream_stats(spark, root)
         untouched = previous.join(touched, GROUP_KEYS, "left_anti")
         versioned.publish(untouched.unionByName(fresh).select(*DISTRICT_STATS_COLUMNS), _stats_root(root))
-        touched.unpersist()
     finally:
+        touched.unpersist()
         kept.unpersist()
 
 
