@@ -28,12 +28,12 @@ def check_batch_keys(batch: DataFrame, keys: list[str]) -> None:
     row = batch.agg(
         F.count(F.lit(1)).alias("n"),
         null_keys.alias("nulls"),
+        F.count_distinct(F.struct(*keys)).alias("distinct"),
     ).first()
-    distinct = batch.select(*keys).distinct().count()
     if row["nulls"]:
         raise BatchKeyError(f"batch has {row['nulls']} rows with a null key among {keys}")
-    if distinct != row["n"]:
-        raise BatchKeyError(f"batch has {row['n'] - distinct} repeated keys among {keys}")
+    if row["distinct"] != row["n"]:
+        raise BatchKeyError(f"batch has {row['n'] - row['distinct']} repeated keys among {keys}")
 
 
 def keyed_merge(
