@@ -1,14 +1,16 @@
 """Stored tables published as whole versions.
 
-Each write goes to a new version folder; a one-row commit record, appended to
-the table's ``_commits`` log after the data is complete, makes it current.
-Readers take the highest committed version, so a failed or interrupted write
-never hides or damages the previous version, and a table is never
-overwritten by a plan that is reading it.
+Each write goes to a new folder of its own (version number plus a unique
+suffix, never an existing path); a one-row commit record naming that folder,
+appended to the table's ``_commits`` log after the data is complete, makes it
+current. Readers take the highest committed version, so a failed or
+interrupted write never hides or damages the previous version, a table is
+never overwritten by a plan that is reading it, and nothing is deleted.
 """
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,38 +22,46 @@ def _commits(root: str) -> str:
     return f"{root}/_commits"
 
 
-def current_version(spark: SparkSession, root: str) -> int | None:
-    """Highest committed version number, or None for a table never written."""
+def _latest_commit(spark: SparkSession, root: str):
     try:
-        row = spark.read.parquet(_commits(root)).agg(F.max("version").alias("v")).first()
+        commits = spark.read.parquet(_commits(root))
     except AnalysisException:
         return None
-    return None if row is None or row["v"] is None else int(row["v"])
+    return commits.orderBy(F.col("version").desc()).select("version", "path").first()
+
+
+def current_version(spark: SparkSession, root: str) -> int | None:
+    """Highest committed version number, or None for a table never written."""
+    row = _latest_commit(spark, root)
+    return None if row is None else int(row["version"])
 
 
 def version_path(root: str, version: int) -> str:
-    return f"{root}/v{version:08d}"
+    """A fresh folder for writing ``version``; every call names a different folder."""
+    return f"{root}/v{version:08d}-{uuid.uuid4().hex}"
 
 
 def read_current(spark: SparkSession, root: str, schema=None) -> DataFrame:
     """The committed content of the table (requires at least one committed version)."""
-    v = current_version(spark, root)
-    if v is None:
+    row = _latest_commit(spark, root)
+    if row is None:
         raise FileNotFoundError(f"no committed version of table {root}")
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(version_path(root, v))
+    return reader.parquet(row["path"])
 
 
 def publish(df: DataFrame, root: str, partition_by: list[str] | None = None) -> int:
     """Write ``df`` as the next version and commit it; returns the new version number."""
     spark = df.sparkSession
     v = (current_version(spark, root) or 0) + 1
-    w = df.write.mode("overwrite")
+    path = version_path(root, v)
+    w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
-    w.parquet(version_path(root, v))
+    w.parquet(path)
     commit = spark.createDataFrame(
-        [(v, datetime.now(timezone.utc).replace(tzinfo=None))], "version int, committed_at timestamp_ntz"
+        [(v, path, datetime.now(timezone.utc).replace(tzinfo=None))],
+        "version int, path string, committed_at timestamp_ntz",
     )
     commit.coalesce(1).write.mode("append").parquet(_commits(root))
     return v

@@ -110,6 +110,7 @@ def test_versioned_table_keeps_previous_version_until_commit(spark, scratch):
     assert versioned.publish(df, root) == 1
     # Rows written to a version folder without a commit record stay invisible.
     spark.createDataFrame([(2,)], "x int").write.parquet(versioned.version_path(root, 2))
+    assert versioned.version_path(root, 2) != versioned.version_path(root, 2)
     assert [r.x for r in versioned.read_current(spark, root).collect()] == [1]
     assert versioned.publish(spark.createDataFrame([(3,)], "x int"), root) == 2
     assert [r.x for r in versioned.read_current(spark, root).collect()] == [3]
