@@ -4,16 +4,15 @@ from __future__ import annotations
 
 import decimal
 import math
+from pathlib import Path
 
 import duckdb
 
-TABLES = ["mutations", "landed_lines", "prix_m2_arrondissement", "stats_marche", "qualite_runs"]
-
 
 def duckdb_rows(data_dir: str, sql: str):
     con = duckdb.connect()
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
+    for path in Path(data_dir).glob("*.parquet"):
+        con.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)
     names = [d[0] for d in cur.description]
     return names, cur.fetchall()
