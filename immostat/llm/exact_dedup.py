@@ -7,20 +7,14 @@ bits are all shared are shuffled and compared by their SHA-256.
 
 from __future__ import annotations
 
-import math
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from immostat.llm.bitmaps import bitmaps, size_for, with_hit
 from immostat.llm.tables import stored, table
 
-#: A bitmap function's bitmap holds so many bits.
-BITMAP_BITS = 32768
-BITS_PER_ROW = 8
-#: Largest filter half, 64 MB. Beyond it more unique rows are compared in full; results stay the same.
-MAX_FILTER_BITS = 1 << 29
-
 
 def normalised(text: Column) -> Column:
     """The text as it is compared: A-Z in lower case, null as empty."""
@@ -36,16 +30,7 @@ def _filter_bits(text: Column, size: int) -> list[Column]:
 def _shared_bits(rows: DataFrame, size: int) -> DataFrame:
     """Bitmaps of the filter bits that two or more rows hit: half, bucket, bitmap."""
     hits = rows.select(F.posexplode(F.array(*_filter_bits(F.col("text"), size))).alias("half", "bit"))
-    shared = hits.groupBy("half", "bit").count().where("count > 1")
-    return shared.groupBy("half", F.expr(f"bit div {BITMAP_BITS}").alias("bucket")).agg(
-        F.bitmap_construct_agg(F.col("bit") % BITMAP_BITS).alias("bitmap")
-    )
-
-
-def _has_bit(bitmap: Column, bit: Column) -> Column:
-    position = bit % BITMAP_BITS
-    byte = F.conv(F.hex(F.substring(bitmap, F.expr("1") + F.floor(position / 8).cast("int"), F.lit(1))), 16, 10)
-    return F.coalesce(F.getbit(byte.cast("int"), (position % 8).cast("int")) == 1, F.lit(False))
+    return bitmaps(hits.groupBy("half", "bit").count().where("count > 1"), "half")
 
 
 def mark_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -56,21 +41,11 @@ def mark_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     repeat that id. ``row`` holds all input columns, whatever their names.
     """
     rows = docs.select(F.struct("*").alias("row"), docs[id_col].alias("id"), docs[text_col].alias("text"))
-    wanted = max(1, docs.count()) * BITS_PER_ROW
-    size = min(MAX_FILTER_BITS, max(BITMAP_BITS, 1 << math.ceil(math.log2(wanted))))
+    size = size_for(docs.count())
     shared = stored(_shared_bits(rows.select("text"), size), "shared_bits")
     looked_up = rows
     for half, bit in enumerate(_filter_bits(F.col("text"), size)):
-        bitmaps = shared.where(F.col("half") == half).select(
-            F.col("bucket").alias(f"bucket{half}"), F.col("bitmap").alias(f"bitmap{half}")
-        )
-        # At most MAX_FILTER_BITS / 8 bytes.
-        looked_up = (
-            looked_up.withColumn(f"bit{half}", bit)
-            .join(F.broadcast(bitmaps), F.expr(f"bit{half} div {BITMAP_BITS} = bucket{half}"), "left")
-            .withColumn(f"shared{half}", _has_bit(F.col(f"bitmap{half}"), F.col(f"bit{half}")))
-            .drop(f"bucket{half}", f"bitmap{half}")
-        )
+        looked_up = with_hit(looked_up, bit, shared.where(F.col("half") == half), f"shared{half}")
     sha = F.sha2(normalised(F.col("text")).cast("binary"), 256).alias("text_sha256")
     suspect = F.col("shared0") & F.col("shared1")
     alone = looked_up.where(~suspect).select(

@@ -25,6 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from immostat.llm.bitmaps import bitmaps, size_for, with_hit
 from immostat.llm.components import components
 from immostat.llm.quality import WordHashes
 from immostat.llm.tables import stored, table
@@ -296,8 +297,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         ),
         "families",
     )
+    # Most texts have no relatives; their rows are left out before the join moves them.
+    wanted = _marked(rows, members.select(F.col("of_key").alias("text_key"))).where("hit").drop("hit")
     found = (
-        rows.join(members, F.col("id").eqNullSafe(F.col("of")) & F.col("text_key").eqNullSafe(F.col("of_key")))
+        wanted.join(members, F.col("id").eqNullSafe(F.col("of")) & F.col("text_key").eqNullSafe(F.col("of_key")))
         .select("family", "text_id", "copies", "text")
         .mapInArrow(_with_shingles, "family long, text_id long, copies long, n long, shingles binary")
         .dropDuplicates(["text_id"])
@@ -334,6 +337,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
 
 
+def _marked(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """``rows`` with ``hit``: false only where no row of ``keys`` has the same text_key."""
+    size = size_for(keys.count())
+    bit = F.pmod(F.coalesce("text_key", F.lit(0)), F.lit(size))
+    found = stored(bitmaps(keys.select(bit.alias("bit"))), "text_key_bits")
+    return with_hit(rows, bit, found, "hit")
+
+
 def _with_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = [shingles(t) for t in batch.column("text").to_pylist()]
@@ -345,12 +356,13 @@ def _with_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that stand for their class, with their columns."""
-    dropped = near_duplicates(docs, id_col, text_col).where("not first").select(
-        F.col("id").alias("of"), F.col("text_key").alias("of_key")
-    ).distinct()
+    classes = near_duplicates(docs, id_col, text_col).where("not first")
+    dropped = stored(classes.select(F.col("id").alias("of"), F.col("text_key").alias("of_key")).distinct(), "near_copies")
     rows = docs.select(F.struct("*").alias("row"), docs[id_col].alias("id"), F.xxhash64(docs[text_col]).alias("text_key"))
+    marked = _marked(rows, dropped.select(F.col("of_key").alias("text_key")))
     same = F.col("id").eqNullSafe(F.col("of")) & F.col("text_key").eqNullSafe(F.col("of_key"))
-    return rows.join(dropped, same, "left_anti").select("row.*")
+    others = marked.where("hit").join(dropped, same, "left_anti")
+    return marked.where("not hit").unionByName(others).select("row.*")
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
