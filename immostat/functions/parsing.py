@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from immostat.rules import DEFAULT_RULES, MarketRules
 
 # A plain decimal: optional sign, digits, then optionally a point and digits.
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-FIVE_DIGITS = r"^[0-9]{5}$"
+PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+FIVE_DIGITS = r"^[0-9]{5}\z"
 
 
 def _col(c: Column | str) -> Column:

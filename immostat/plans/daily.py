@@ -3,8 +3,8 @@
 Steps run in a fixed order and each records its completion under the run's
 state folder; starting the same run again resumes at the first unfinished
 step. When the quality gate fails, its log row is still written, the upsert
-is skipped, the report, trends and view still run on what is stored, and the
-run ends with :class:`QualityGateError`.
+and the cleaned sales are skipped, the report, trends and view still run on
+what is stored, and the run ends with :class:`QualityGateError`.
 """
 
 from __future__ import annotations
@@ -79,7 +79,7 @@ def daily_run(
         _mark(spark, state, "land")
 
     if "transform_and_quality" not in done or "upsert" not in done:
-        result = process_lake(spark, wh.lake, rules)
+        result = process_lake(spark, wh.lake, rules, batch=batch)
         decision = quality_control(batch, wh.quality_log, run_ts, rules, raise_on_failure=False).first()
         _mark(spark, state, "transform_and_quality")
         try:
@@ -101,13 +101,18 @@ def daily_run(
         trend_analysis(spark, wh.read_district_prices(spark), wh.trend_history, year, run_ts, rules)
         _mark(spark, state, "trends")
 
-    if "cleaned_sales" not in done:
+    if "cleaned_sales" not in done and gate_failure is None:
         write_cleaned_sales(cleaned_table_rows(batch, rules), wh.cleaned_sales, run_ts)
         _mark(spark, state, "cleaned_sales")
 
     if "evolution" not in done:
-        refresh_evolution(spark, wh)
-        _mark(spark, state, "evolution")
+        try:
+            refresh_evolution(spark, wh)
+            _mark(spark, state, "evolution")
+        except AnalysisException:
+            if gate_failure is None:
+                raise
+            log.warning("no cleaned sales are stored yet; the monthly evolution is left out")
 
     report = spark.read.parquet(f"{state}/report").select(F.col("rank").cast("int"), "line")
     if gate_failure is not None:

@@ -6,6 +6,8 @@ import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from immostat.functions.timestamps import timestamp_literal
 from immostat.operators.ranking import market_ranking, report_lines
@@ -25,7 +27,8 @@ def append_trends(stored: DataFrame, history_root: str, year: int, run_ts: datet
     """Write the year's month-over-month variations to the trend history, stamped with the run time.
 
     ``append`` adds them to the history (each run appends the year again, so
-    a district-month can be stored many times); ``replace_year`` keeps one
+    a district-month can be stored many times), unless it already holds the
+    year's rows of this run time: a run that stopped after the write can repeat it; ``replace_year`` keeps one
     copy per run year by replacing that year's partition of a history stored
     partitioned by ``annee``.
     """
@@ -38,10 +41,19 @@ def append_trends(stored: DataFrame, history_root: str, year: int, run_ts: datet
             .partitionBy("annee")
             .parquet(history_root)
         )
-    else:
+    elif not _has_run(stored.sparkSession, history_root, year, run_ts):
         rows.coalesce(1).write.mode("append").parquet(history_root)
 
 
+def _has_run(spark: SparkSession, history_root: str, year: int, run_ts: datetime) -> bool:
+    """Whether the history holds rows of ``year`` stamped ``run_ts``."""
+    try:
+        history = read_trend_history(spark, history_root)
+    except AnalysisException:  # nothing is stored yet
+        return False
+    return not history.where((F.col("annee") == year) & (F.col("created_at") == timestamp_literal(run_ts))).isEmpty()
+
+
 def read_trend_history(spark: SparkSession, history_root: str) -> DataFrame:
     return spark.read.schema(TREND_SCHEMA).parquet(history_root)
 

@@ -27,12 +27,12 @@ from immostat.schemas import LANDED_LINES_SCHEMA, MUTATION_COLUMNS, MUTATION_SCH
 from immostat.sources import lake, versioned
 from immostat.sources.delivered import bad_lines, header_listing, parse_lines
 from immostat.sources.sales_table import read_cleaned_sales, write_cleaned_sales
-from immostat.sources.storage import new_run_dir, read_table
+from immostat.sources.storage import new_run_dir, read_table, table_path
 from immostat.streaming.cleaned_sales import start_cleaned_sales_stream
 from immostat.streaming.district_stats import read_stream_stats, start_district_stats_stream
 from immostat.streaming.funnel import read_funnel, start_funnel_stream
 from immostat.streaming.landing import start_landing_stream
-from immostat.streaming.sources import run_to_end, stream_table
+from immostat.streaming.sources import run_to_end, stream_stored_table
 
 # Parameters of the daily workload: the report year, the lake partition read back, the looked-up code.
 REPORT_YEAR = 2023
@@ -119,8 +119,11 @@ def run_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validity rate and gate decision of the raw batch."""
-    return quality.quality_gate(_mutations(spark, data_dir))
+    """Validity rate and gate decision of the raw batch (raises when the gate fails)."""
+    decided = quality.quality_gate(_mutations(spark, data_dir))
+    row = decided.first()
+    quality.enforce_gate(row)
+    return spark.createDataFrame([row], decided.schema)
 
 
 def run_quality_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -354,7 +357,7 @@ def _stream_dirs(spark: SparkSession, job: str) -> tuple[str, str]:
 def run_stream_cleaned_sales_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw lines into the cleaned-sales table; the stored table read back."""
     out, ck = _stream_dirs(spark, "stream_cleaned_sales_append")
-    raw = stream_table(spark, data_dir, MUTATION_SCHEMA, "mutations.parquet")
+    raw = stream_stored_table(spark, table_path(data_dir, "mutations"), MUTATION_SCHEMA)
     run_to_end(start_cleaned_sales_stream(raw, out, ck))
     return read_cleaned_sales(spark, out)
 
@@ -362,7 +365,7 @@ def run_stream_cleaned_sales_append(spark: SparkSession, data_dir: str) -> DataF
 def run_stream_quality_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running parsed and kept counts over a stream of the raw lines, after the whole table."""
     out, ck = _stream_dirs(spark, "stream_quality_funnel")
-    raw = stream_table(spark, data_dir, MUTATION_SCHEMA, "mutations.parquet")
+    raw = stream_stored_table(spark, table_path(data_dir, "mutations"), MUTATION_SCHEMA)
     run_to_end(start_funnel_stream(raw, out, ck))
     return read_funnel(spark, out)
 
@@ -370,7 +373,7 @@ def run_stream_quality_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_stream_district_stats_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly district statistics kept current over a stream of the raw lines."""
     out, ck = _stream_dirs(spark, "stream_district_stats_monthly")
-    raw = stream_table(spark, data_dir, MUTATION_SCHEMA, "mutations.parquet")
+    raw = stream_stored_table(spark, table_path(data_dir, "mutations"), MUTATION_SCHEMA)
     run_to_end(start_district_stats_stream(raw, out, ck))
     return read_stream_stats(spark, out)
 
@@ -378,6 +381,6 @@ def run_stream_district_stats_monthly(spark: SparkSession, data_dir: str) -> Dat
 def run_stream_land_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the delivered files as a stream; the final lake read back."""
     out, ck = _stream_dirs(spark, "stream_land_deliveries")
-    lines = stream_table(spark, data_dir, LANDED_LINES_SCHEMA, "landed_lines.parquet")
+    lines = stream_stored_table(spark, table_path(data_dir, "landed_lines"), LANDED_LINES_SCHEMA)
     run_to_end(start_landing_stream(lines, out, ck))
     return landing.read_delivery_lake(spark, out)

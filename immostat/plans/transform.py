@@ -5,13 +5,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from immostat.operators.cleaning import clean_sales
 from immostat.operators.district_stats import district_stats_fixed, district_stats_monthly, global_stats
 from immostat.operators.quality import row_funnel
 from immostat.rules import DEFAULT_RULES, MarketRules
 from immostat.schemas import MUTATION_COLUMNS
-from immostat.sources.lake import read_lake
+from immostat.sources.lake import PARTITION_COLUMNS, read_lake, with_lake_partitions
 
 
 @dataclass(frozen=True)
@@ -37,8 +38,17 @@ def process_sales(raw: DataFrame, rules: MarketRules = DEFAULT_RULES, period: st
 
 
 def process_lake(
-    spark: SparkSession, lake_root: str, rules: MarketRules = DEFAULT_RULES, period: str = "fixed"
+    spark: SparkSession,
+    lake_root: str,
+    rules: MarketRules = DEFAULT_RULES,
+    period: str = "fixed",
+    batch: DataFrame | None = None,
 ) -> TransformResult:
-    """Run :func:`process_sales` over the whole landed lake (every partition of the batch)."""
+    """Run :func:`process_sales` over the landed lake, or over the partitions that ``batch`` has written."""
     raw = read_lake(spark, lake_root, MUTATION_COLUMNS)
+    if batch is not None:
+        # One row per sale year and department.
+        touched = F.broadcast(with_lake_partitions(batch).select(*PARTITION_COLUMNS).distinct())
+        same = [raw[c].eqNullSafe(touched[c]) for c in PARTITION_COLUMNS]
+        raw = raw.join(touched, same[0] & same[1], "left_semi")
     return process_sales(raw, rules, period)
