@@ -1,9 +1,9 @@
 """Byte-level BPE by higher-order functions.
 
 A word's bytes are folded pair by pair: each step joins the neighbours whose joint piece has the lowest
-rank, until none has one. The ranks are a literal in the plan, so the work is one projection and no join.
-The most frequent distinct words are folded once, beforehand, and become a second literal; all other
-words are folded where they stand.
+rank, until none has one. The ranks are a literal map, so the work is one projection and no join. The most
+frequent distinct words are folded once, beforehand, into a second map; all other words are folded where
+they stand. Both maps reach the tasks as scalar subqueries (see :func:`held`).
 
 Pieces of bytes are held as strings with one ISO-8859-1 character per byte.
 """
@@ -31,6 +31,8 @@ PATTERN = (
 #: time: every other word gets the same ids where it stands.
 FREQUENT_WORDS = 200_000
 SAMPLED_DOCUMENTS = 10_000
+#: The frequent words are few bytes but much work; a stated number keeps them from being merged into one task.
+FOLDING_TASKS = 64
 #: A literal map is searched from end to end, so it is cut into many small ones by a hash.
 BUCKETS = 1 << 14
 NO_RANK = (1 << 31) - 1
@@ -43,6 +45,16 @@ def read_ranks(path: str) -> dict[str, int]:
         return {base64.b64decode(piece).decode("iso-8859-1"): int(rank) for piece, rank in lines}
 
 
+def held(spark: SparkSession, literal: Column) -> Column:
+    """A large literal as a scalar subquery.
+
+    Its value travels to the tasks as one block of bytes. The literal itself would be unpacked entry by
+    entry in every task, and printed in every description of the plan. Select it as a column first, then
+    use that column once: higher-order functions take no subqueries themselves.
+    """
+    return spark.range(1).select(literal.alias("value")).scalar()
+
+
 def _bucket(key: Column) -> Column:
     return (F.crc32(key) % BUCKETS).cast("int")
 
@@ -119,19 +131,18 @@ def split_words(text: Column) -> Column:
 
 
 def frequent_words(docs: DataFrame, ranks: Column, text_col: str = "text", most: int = FREQUENT_WORDS) -> Column:
-    """Ids of at most ``most`` frequent words of a sample as a literal, cut into buckets."""
+    """Ids of at most ``most`` frequent words of a sample as one value, cut into buckets."""
     share = min(1.0, SAMPLED_DOCUMENTS / max(1, docs.count()))
     words = docs.sample(share, seed=1).select(F.explode(split_words(docs[text_col])).alias("word"))
-    often = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(most).repartition("word")
-    entries = often.select("word", _with(ranks, lambda own: fold_word(F.col("word"), own)).alias("ids"))
-    buckets = (
-        entries.groupBy(_bucket(F.col("word")).alias("bucket"))
-        .agg(F.to_json(F.map_from_entries(F.collect_list(F.struct("word", "ids")))).alias("entries"))
-        .collect()
+    often = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(most).repartition(FOLDING_TASKS, "word")
+    work = often.select("word", held(docs.sparkSession, ranks).alias("ranks"))
+    entries = work.select("word", _with(F.col("ranks"), lambda own: fold_word(F.col("word"), own)).alias("ids"))
+    filled = entries.groupBy(_bucket(F.col("word")).alias("bucket")).agg(
+        F.map_from_entries(F.collect_list(F.struct("word", "ids"))).alias("entries")
     )
-    found = {row.bucket: row.entries for row in buckets}
-    literal = "[" + ",".join(found.get(i, "{}") for i in range(BUCKETS)) + "]"
-    return F.from_json(F.lit(literal), "array<map<string,array<int>>>")
+    every = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket")).join(filled, "bucket", "left")
+    in_order = F.array_sort(F.collect_list(F.struct("bucket", F.map_entries("entries").alias("entries"))))
+    return every.agg(F.transform(in_order, lambda b: F.map_from_entries(b["entries"])).alias("value")).scalar()
 
 
 def encode(text: Column, ranks: Column, frequent: Column) -> Column:
@@ -140,7 +151,7 @@ def encode(text: Column, ranks: Column, frequent: Column) -> Column:
     def ids(known: Column, own: Column) -> Column:
         return F.flatten(F.transform(split_words(text), lambda w: F.coalesce(look_up(known, w), fold_word(w, own))))
 
-    # Each literal stands in the plan once.
+    # Each map stands in the plan once.
     return _with(frequent, lambda known: _with(ranks, lambda own: ids(known, own)))
 
 
@@ -158,8 +169,11 @@ def packed(ids: Column, size: int) -> Column:
 def encode_documents(docs: DataFrame, rank_file: str, text_col: str = "text") -> DataFrame:
     """``docs`` as struct ``row`` with ``token_ids``, by the ranks of a .tiktoken file."""
     ranks = rank_literal(read_ranks(rank_file))
-    text = docs[text_col]
-    return docs.select(F.struct("*").alias("row"), encode(text, ranks, frequent_words(docs, ranks, text_col)).alias("token_ids"))
+    rows = docs.select(
+        F.struct("*").alias("row"), docs[text_col].alias("text"),
+        held(docs.sparkSession, ranks).alias("ranks"), frequent_words(docs, ranks, text_col).alias("frequent"),
+    )
+    return rows.select("row", encode(F.col("text"), F.col("ranks"), F.col("frequent")).alias("token_ids"))
 
 
 def document_byte_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
