@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from functools import lru_cache
 
 import numpy as np
@@ -28,6 +29,10 @@ class WordEncoder:
         found = []
         for text in texts:
             words = (text or "").replace("\n", " ").split(" ")
+            known = list(map(self.words.get, words))
+            if None not in known:
+                found.append(np.frombuffer(b"".join(known), "<u4"))
+                continue
             new = [w for w in set(words) if w not in self.words]
             if len(self.words) + len(new) > MOST_WORDS:
                 self.words = {"": b""}
@@ -41,7 +46,11 @@ class WordEncoder:
 
 @lru_cache(maxsize=1)
 def encoder(definition: str) -> WordEncoder:
-    """The worker's encoder for a tokenizer definition (the text of its JSON file)."""
+    """The worker's encoder for a tokenizer definition (the text of its JSON file).
+
+    Tasks already use every core, so the tokenizer starts no threads of its own.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return WordEncoder(definition)
 
 
