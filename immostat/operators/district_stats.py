@@ -109,6 +109,32 @@ def global_stats(clean: DataFrame) -> DataFrame:
     )
 
 
+def stored_price_audit(stored: DataFrame, computed: DataFrame) -> DataFrame:
+    """Compare stored monthly district prices with recomputed ones, one row per key present in either.
+
+    ``status`` is 'missing' (only recomputed), 'unsupported' (only stored), 'equal' (median, minimum,
+    maximum and count agree) or 'outdated'. A stored null agrees with nothing.
+    """
+    keys = ["code_postal", "annee", "mois"]
+    measures = ["prix_m2_median", "prix_m2_min", "prix_m2_max", "nb_transactions"]
+    s = stored.select(*keys, F.struct(*measures).alias("s"))
+    c = computed.select(*keys, F.struct(*measures).alias("c"))
+    same = F.lit(True)
+    for m in measures:
+        same = same & F.coalesce(F.col(f"s.{m}") == F.col(f"c.{m}"), F.lit(False))
+    status = (
+        F.when(F.col("s").isNull(), "missing").when(F.col("c").isNull(), "unsupported").when(same, "equal").otherwise("outdated")
+    )
+    return s.join(c, keys, "full_outer").select(
+        *keys,
+        status.alias("status"),
+        F.col("s.prix_m2_median").cast("decimal(10,2)").alias("stored_median"),
+        F.col("c.prix_m2_median").cast("decimal(10,2)").alias("computed_median"),
+        F.col("s.nb_transactions").alias("stored_count"),
+        F.col("c.nb_transactions").alias("computed_count"),
+    )
+
+
 # DuckDB statements of the district statistics over the raw table ``mutations``.
 def _district_sql(period_select: str, period_group: str, where: str = "") -> str:
     return f"""WITH {M.cleaned_sales_cte()}

@@ -60,7 +60,10 @@ def upsert_district_prices(spark: SparkSession, table_root: str, batch: DataFram
     previous version stays readable until the new one is committed.
     """
     target = versioned.read_current(spark, table_root)
-    batch = conform_district_batch(batch)
+    # Stored first: the key check, the counts and the merge all read it.
+    batch_root = f"{table_root}_batches"
+    versioned.publish(conform_district_batch(batch), batch_root)
+    batch = versioned.read_current(spark, batch_root)
     check_batch_keys(batch, DISTRICT_KEYS)
     counts = merge_counts(target, batch, DISTRICT_KEYS).first()
     merged = merge_district_batch(target, batch, run_ts, check=False)

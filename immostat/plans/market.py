@@ -11,9 +11,10 @@ from pyspark.sql.utils import AnalysisException
 
 from immostat.functions.timestamps import timestamp_literal
 from immostat.operators.ranking import market_ranking, report_lines
-from immostat.operators.trends import price_variations, variation_alerts
+from immostat.operators.trends import compact_history, price_variations, variation_alerts
 from immostat.rules import DEFAULT_RULES, MarketRules
 from immostat.schemas import TREND_SCHEMA
+from immostat.sources import versioned
 
 log = logging.getLogger(__name__)
 
@@ -33,16 +34,17 @@ def append_trends(stored: DataFrame, history_root: str, year: int, run_ts: datet
     partitioned by ``annee``.
     """
     rows = price_variations(stored, year).withColumn("created_at", timestamp_literal(run_ts))
+    path = _history_path(stored.sparkSession, history_root)
     if mode == "replace_year":
         (
             rows.coalesce(1)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("annee")
-            .parquet(history_root)
+            .parquet(path)
         )
     elif not _has_run(stored.sparkSession, history_root, year, run_ts):
-        rows.coalesce(1).write.mode("append").parquet(history_root)
+        rows.coalesce(1).write.mode("append").parquet(path)
 
 
 def _has_run(spark: SparkSession, history_root: str, year: int, run_ts: datetime) -> bool:
@@ -54,8 +56,22 @@ def _has_run(spark: SparkSession, history_root: str, year: int, run_ts: datetime
     return not history.where((F.col("annee") == year) & (F.col("created_at") == timestamp_literal(run_ts))).isEmpty()
 
 
+def _history_path(spark: SparkSession, history_root: str) -> str:
+    """Where the history is read and appended: the last compacted copy, else ``history_root`` itself."""
+    return versioned.current_path(spark, f"{history_root}_compacted") or history_root
+
+
 def read_trend_history(spark: SparkSession, history_root: str) -> DataFrame:
-    return spark.read.schema(TREND_SCHEMA).parquet(history_root)
+    return spark.read.schema(TREND_SCHEMA).parquet(_history_path(spark, history_root))
+
+
+def compact_trend_history(spark: SparkSession, history_root: str) -> DataFrame:
+    """Replace the history by its latest row per district and month; returns it read back.
+
+    Later runs read the compacted copy and append to it. The rows it replaces stay on storage, unread.
+    """
+    versioned.publish(compact_history(read_trend_history(spark, history_root)), f"{history_root}_compacted")
+    return read_trend_history(spark, history_root)
 
 
 def trend_analysis(

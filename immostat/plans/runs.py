@@ -135,9 +135,11 @@ def run_quality_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_quality_control(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile, log, then gate the raw batch (raises when the gate fails)."""
+    """Profile, log, then gate the raw batch (raises when the gate fails); store its district aggregates."""
     wh = seeded_warehouse(spark, data_dir, "quality_control_run", ["qualite_runs"])
-    return quality_control(_mutations(spark, data_dir), wh.quality_log, _now())
+    decided = quality_control(_mutations(spark, data_dir), wh.quality_log, _now())
+    versioned.publish(run_district_stats_fixed(spark, data_dir), wh.district_batch)
+    return decided
 
 
 def run_quality_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -252,6 +254,11 @@ def run_lake_partition_read(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.read_partition(spark, wh.lake, MUTATION_COLUMNS, LAKE_READ_YEAR, LAKE_READ_DEPT)
 
 
+def run_delivery_lake_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per lake partition, the delivered file whose rows it holds after years were delivered again."""
+    return deliveries.lake_manifest(parse_lines(read_table(spark, data_dir, "redelivered_lines")))
+
+
 def run_land_raw_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every delivered file so later deliveries replace earlier ones; the lake read back."""
     wh = Warehouse(new_run_dir(spark, "land_raw_deliveries"))
@@ -295,9 +302,7 @@ def run_variation_alerts_distinct(spark: SparkSession, data_dir: str) -> DataFra
 def run_trend_history_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the trend history by its latest row per district-month, read back."""
     wh = seeded_warehouse(spark, data_dir, "trend_history_compact", ["stats_marche"])
-    compacted = trends.compact_history(market.read_trend_history(spark, wh.trend_history))
-    versioned.publish(compacted, f"{wh.trend_history}_compacted")
-    return versioned.read_current(spark, f"{wh.trend_history}_compacted")
+    return market.compact_trend_history(spark, wh.trend_history)
 
 
 def run_trend_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -307,6 +312,13 @@ def run_trend_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.trend_analysis(spark, stored, wh.trend_history, REPORT_YEAR, _now())
 
 
+def run_stored_price_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored district prices compared with prices recomputed from the raw lines."""
+    return district_stats.stored_price_audit(
+        read_table(spark, data_dir, "prix_m2_arrondissement"), run_district_stats_monthly(spark, data_dir)
+    )
+
+
 def run_upsert_district_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge this run's fixed-period district aggregates into the stored table; the table read back."""
     wh = seeded_warehouse(spark, data_dir, "upsert_district_prices", ["prix_m2_arrondissement"])

@@ -19,22 +19,25 @@ from immostat.sources.lake import PARTITION_COLUMNS, read_lake, with_lake_partit
 class TransformResult:
     """What the transform hands to the next steps.
 
-    ``districts`` are the district aggregates, ``global_stats`` the one-row
-    global median/mean/count and ``funnel`` the one-row parsed/kept counts.
-    The kept rows themselves (``clean``) stay lazy.
+    ``districts`` are the district aggregates and ``funnel`` the one-row
+    parsed/kept counts. The kept rows themselves (``clean``) stay lazy.
     """
 
     clean: DataFrame
     districts: DataFrame
-    global_stats: DataFrame
     funnel: DataFrame
 
+    @property
+    def global_stats(self) -> DataFrame:
+        """The one-row global median, mean and count; sorts the kept rows, so only when asked for."""
+        return global_stats(self.clean)
+
 
 def process_sales(raw: DataFrame, rules: MarketRules = DEFAULT_RULES, period: str = "fixed") -> TransformResult:
     """Clean the raw lines and compute district aggregates (``period`` 'fixed' or 'month')."""
     clean = clean_sales(raw, rules)
     districts = district_stats_fixed(clean, rules) if period == "fixed" else district_stats_monthly(clean, rules)
-    return TransformResult(clean, districts, global_stats(clean), row_funnel(raw, rules))
+    return TransformResult(clean, districts, row_funnel(raw, rules))
 
 
 def process_lake(

@@ -31,6 +31,11 @@ class Warehouse:
     def district_prices(self) -> str:
         return f"{self.root}/prix_m2_arrondissement"
 
+    @property
+    def district_batch(self) -> str:
+        """District aggregates of a batch that passed quality control, for the load that follows."""
+        return f"{self.root}/district_batch"
+
     @property
     def quality_log(self) -> str:
         return f"{self.root}/qualite_runs"

@@ -36,6 +36,12 @@ def current_version(spark: SparkSession, root: str) -> int | None:
     return None if row is None else int(row["version"])
 
 
+def current_path(spark: SparkSession, root: str) -> str | None:
+    """Folder of the highest committed version, or None for a table never written."""
+    row = _latest_commit(spark, root)
+    return None if row is None else row["path"]
+
+
 def version_path(root: str, version: int) -> str:
     """A fresh folder for writing ``version``; every call names a different folder."""
     return f"{root}/v{version:08d}-{uuid.uuid4().hex}"
