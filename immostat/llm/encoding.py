@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
+from array import array
 from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
-#: A worker remembers the ids of at most so many words.
+#: A worker remembers the ids of at most so many words, or of those in the texts at hand if they are more.
 MOST_WORDS = 1_000_000
 
 
@@ -26,22 +27,16 @@ class WordEncoder:
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Ids of each text as unsigned 32-bit integers, without special tokens. Null counts as empty."""
-        found = []
-        for text in texts:
-            words = (text or "").replace("\n", " ").split(" ")
-            known = list(map(self.words.get, words))
-            if None not in known:
-                found.append(np.frombuffer(b"".join(known), "<u4"))
-                continue
-            new = [w for w in set(words) if w not in self.words]
-            if len(self.words) + len(new) > MOST_WORDS:
-                self.words = {"": b""}
-                new = [w for w in set(words) if w]
-            if new:
-                encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-                self.words.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, encoded, strict=True))
-            found.append(np.frombuffer(b"".join(map(self.words.__getitem__, words)), "<u4"))
-        return found
+        words = [(text or "").replace("\n", " ").split(" ") for text in texts]
+        distinct = set().union(*words)
+        new = list(distinct.difference(self.words))
+        if len(self.words) + len(new) > MOST_WORDS:
+            self.words = {"": b""}
+            new = list(distinct.difference(self.words))
+        if new:
+            encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+            self.words.update((word, array("I", own.ids).tobytes()) for word, own in zip(new, encoded, strict=True))
+        return [np.frombuffer(b"".join(map(self.words.__getitem__, own)), np.uint32) for own in words]
 
 
 @lru_cache(maxsize=1)

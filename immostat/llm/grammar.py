@@ -10,6 +10,8 @@ import numpy as np
 PAIRS_PER_ROUND = 1024
 ROUNDS = 8
 LEAST_COUNT = 8
+#: Pairs are first counted by a hash of so many bits. Only pairs whose hash is frequent are counted exactly.
+HASH_BITS = 20
 
 
 @dataclass(frozen=True)
@@ -46,6 +48,11 @@ def _lengths(symbols: np.ndarray, first: int, lengths: np.ndarray) -> np.ndarray
     return spans
 
 
+def _hashed(pairs: np.ndarray) -> np.ndarray:
+    """A hash of each pair below ``2 ** HASH_BITS``; the product wraps around."""
+    return (pairs * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - HASH_BITS)).astype(np.int64)
+
+
 def compress(ids: np.ndarray, ends: np.ndarray, vocabulary: int) -> tuple[Grammar, np.ndarray]:
     """Replace frequent pairs, round by round, and return the grammar and where documents end.
 
@@ -56,25 +63,32 @@ def compress(ids: np.ndarray, ends: np.ndarray, vocabulary: int) -> tuple[Gramma
     symbols, last = ids.astype(np.uint32), ends
     rules, lengths = np.zeros((0, 2), np.uint32), np.zeros(0, np.int64)
     for _ in range(ROUNDS):
-        free = ~(last[:-1] | last[1:])
-        pairs = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
-        kinds, counts = np.unique(pairs[free], return_counts=True)
+        free = np.flatnonzero(~(last[:-1] | last[1:]))
+        pairs = (symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:])[free]
+        hashes = _hashed(pairs)
+        frequent = np.bincount(hashes, minlength=1 << HASH_BITS) >= LEAST_COUNT
+        kinds, counts = np.unique(pairs[frequent[hashes]], return_counts=True)
         often = np.flatnonzero(counts >= LEAST_COUNT)
         often = often[np.argsort(-counts[often], kind="stable")][:PAIRS_PER_ROUND]
         if not len(often):
             break
         kinds = np.sort(kinds[often])
-        found = np.searchsorted(kinds, pairs)
+        chosen = np.zeros(1 << HASH_BITS, bool)
+        chosen[_hashed(kinds)] = True
+        likely = np.flatnonzero(chosen[hashes])
+        found = np.searchsorted(kinds, pairs[likely])
         found[found == len(kinds)] = 0
-        hit = np.flatnonzero((kinds[found] == pairs) & free)
+        same = kinds[found] == pairs[likely]
+        hit, rule = free[likely[same]], found[same]
         # Of occurrences that overlap in a row, every other one is replaced.
         starts = np.concatenate([[True], np.diff(hit) > 1])
         run = hit[np.maximum.accumulate(np.where(starts, np.arange(len(hit)), 0))]
-        hit = hit[(hit - run) % 2 == 0]
+        kept = (hit - run) % 2 == 0
+        hit, rule = hit[kept], rule[kept]
         new = np.stack([kinds >> np.uint64(32), kinds & np.uint64(0xFFFFFFFF)], 1).astype(np.uint32)
         lengths = np.concatenate([lengths, _lengths(new.ravel(), vocabulary, lengths).reshape(-1, 2).sum(1)])
         symbols = symbols.copy()
-        symbols[hit] = vocabulary + len(rules) + found[hit]
+        symbols[hit] = vocabulary + len(rules) + rule
         rules = np.concatenate([rules, new])
         stay = np.ones(len(symbols), bool)
         stay[hit + 1] = False
