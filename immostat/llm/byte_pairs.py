@@ -86,43 +86,41 @@ def _with(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def fold_word(word: Column, ranks: Column) -> Column:
-    """The ids of one word: neighbours of the lowest joint rank are joined, leftmost first."""
-    none = F.array().cast("array<int>")
+    """The ids of one word: neighbours of the lowest joint rank are joined, leftmost first.
 
-    def rank(piece: Column) -> Column:
-        return F.coalesce(look_up(ranks, piece), F.lit(NO_RANK))
+    The state lists the pieces so far, each with its rank joined with the next one. The last piece has no
+    next one and stays at ``NO_RANK``.
+    """
+
+    def ranked(piece: Column, following: Column) -> Column:
+        joint = F.coalesce(look_up(ranks, F.concat(piece, following)), F.lit(NO_RANK))
+        return F.struct(piece.alias("piece"), joint.cast("long").alias("joint"))
 
     def joined(state: Column, at: Column) -> Column:
-        pieces, costs = state["pieces"], state["costs"]
-        n = F.size(pieces)
-        return _with(
-            F.concat(F.get(pieces, at - 1), F.get(pieces, at)),
-            lambda piece: F.struct(
-                F.concat(F.slice(pieces, F.lit(1), at - 1), F.array(piece), F.slice(pieces, at + 2, n)).alias("pieces"),
-                F.concat(
-                    F.slice(costs, F.lit(1), F.greatest(at - 2, F.lit(0))),
-                    F.when(at > 1, F.array(rank(F.concat(F.get(pieces, at - 2), piece)))).otherwise(none),
-                    F.when(at + 1 < n, F.array(rank(F.concat(piece, F.get(pieces, at + 1))))).otherwise(none),
-                    F.slice(costs, at + 2, n),
-                ).alias("costs"),
-            ),
+        piece = F.concat(F.get(state, at)["piece"], F.get(state, at + 1)["piece"])
+        before = F.array(ranked(F.get(state, at - 1)["piece"], piece))
+        return F.concat(
+            F.slice(state, F.lit(1), F.greatest(at - 1, F.lit(0))),
+            F.when(at > 0, before).otherwise(F.slice(state, 1, 0)),
+            F.array(ranked(piece, F.get(state, at + 2)["piece"])),
+            F.slice(state, at + 3, F.size(state)),
         )
 
     def step(state: Column, _: Column) -> Column:
-        lowest = F.array_min(state["costs"])
-        at = F.array_position(state["costs"], lowest).cast("int")
-        return F.when(lowest < NO_RANK, _with(at, lambda i: joined(state, i))).otherwise(state)
-
-    def folded(pieces: Column) -> Column:
-        n = F.size(pieces)
-        neighbours = F.zip_with(
-            F.slice(pieces, F.lit(1), F.greatest(n - 1, F.lit(0))), F.slice(pieces, F.lit(2), n), lambda a, b: F.concat(a, b)
-        )
-        start = F.struct(pieces.alias("pieces"), F.transform(neighbours, rank).alias("costs"))
-        steps = F.when(n > 1, F.sequence(F.lit(2), n)).otherwise(none)
-        return F.aggregate(steps, start, step, lambda state: F.transform(state["pieces"], lambda p: look_up(ranks, p)))
-
-    return _with(F.split(F.decode(F.encode(word, "UTF-8"), "ISO-8859-1"), ""), folded)
+        # Rank and place in one number: its least value is the leftmost place of the lowest rank.
+        # array_position would find the place too, but takes as long as all the rest of a step.
+        lowest = F.array_min(F.transform(state, lambda own, at: F.shiftleft(own["joint"], 31) + at))
+        place = F.filter(F.array(lowest), lambda low: F.shiftright(low, 31) < NO_RANK)
+        return F.aggregate(place, state, lambda own, low: joined(own, low.bitwiseAND(NO_RANK).cast("int")))
+
+    size = F.octet_length(word)
+    pieces = F.split(F.decode(F.encode(word, "UTF-8"), "ISO-8859-1"), "")
+    return F.aggregate(
+        F.when(size > 1, F.sequence(F.lit(2), size)).otherwise(F.array().cast("array<int>")),
+        F.zip_with(pieces, F.slice(pieces, F.lit(2), size), ranked),
+        step,
+        lambda state: F.transform(state, lambda own: look_up(ranks, own["piece"])),
+    )
 
 
 def split_words(text: Column) -> Column:
