@@ -124,10 +124,25 @@ def blocked_probability(url: Column, model: TreeEnsemble, suffixes: dict[str, fl
     return score(url)
 
 
+def rule_labels(judged: DataFrame, ruling: Column) -> DataFrame:
+    """Rows of url and blocked for the URLs that rules decide, of last host labels with both verdicts.
+
+    Where the rules know one verdict only, as when they list just the bad parts of a suffix, the suffix alone
+    would tell it, and the model would pass it on to every other URL there. It stays unknown to the model.
+    """
+    ruled = judged.where("rule is not null").select(
+        "url", F.substring_index("host", ".", -1).alias("suffix"), (ruling == "block").cast("int").alias("blocked")
+    )
+    # No more rows than there are rules: a rule's host ends in the suffix.
+    both = ruled.groupBy("suffix").agg(F.min("blocked").alias("least"), F.max("blocked").alias("most"))
+    return ruled.join(F.broadcast(both.where("least < most")), "suffix", "left_semi").select("url", "blocked")
+
+
 def filter_urls(pages: DataFrame, rules: dict[str, str], labelled: DataFrame | None = None) -> DataFrame:
     """Judge every URL of ``pages``: page_id, host, path, rule, verdict and the model's score.
 
-    The rule that fits decides. Where none does, the model blocks URLs that it is sure about. It learns from ``labelled`` (url, blocked), by default from the URLs that the rules decide.
+    The rule that fits decides. Where none does, the model blocks URLs that it is sure about. It learns from
+    ``labelled`` (url, blocked), by default from :func:`rule_labels`.
     """
     host, path = url_host(F.col("url")), url_path(F.col("url"))
     judged = pages.select("page_id", "url", host.alias("host"), path.alias("path")).withColumn(
@@ -137,7 +152,7 @@ def filter_urls(pages: DataFrame, rules: dict[str, str], labelled: DataFrame | N
     for rule, verdict in rules.items():
         ruling = F.when(F.col("rule") == rule, F.lit(verdict)).otherwise(ruling)
     if labelled is None:
-        labelled = judged.where("rule is not null").select("url", (ruling == "block").cast("int").alias("blocked"))
+        labelled = rule_labels(judged, ruling)
     score = blocked_probability(F.col("url"), *train_urls(labelled))
     return judged.withColumn("score", score).select(
         "page_id", "host", "path", "rule",

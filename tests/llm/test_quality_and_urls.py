@@ -110,3 +110,15 @@ def test_url_model_on_held_out_urls(spark):
     right = sum((r.verdict == "block") == bool(r.page_id % 2) for r in filter_urls(pages, {}, labelled).collect())
     assert right > 490
     assert train_urls(labelled.limit(0))[1] == {"": 0.5}
+
+
+def test_suffix_with_one_verdict_says_nothing_about_its_other_urls(spark):
+    # Made-up addresses: the rules only block on .net, and do both on .com.
+    hosts = ["".join(random.Random(i).choices("abcxyz", k=6)) for i in range(300)]
+    urls = [f"http://{h}.net/es/{i}" for i, h in enumerate(hosts)]
+    urls += [f"http://{h}.{'example.com/en' if i % 2 else 'com/en'}/{i}" for i, h in enumerate(hosts)]
+    free = [f"http://{h}.{suffix}/en/{i}" for i, h in enumerate(hosts) for suffix in ("net", "org")]
+    pages = spark.createDataFrame(list(enumerate(free + urls)), "page_id long, url string")
+    found = [r for r in filter_urls(pages, RULES).orderBy("page_id").collect() if r.rule is None]
+    assert len(found) == len(free)
+    assert {r.verdict for r in found} == {"allow"}
