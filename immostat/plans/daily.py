@@ -79,7 +79,7 @@ def daily_run(
         _mark(spark, state, "land")
 
     if "transform_and_quality" not in done or "upsert" not in done:
-        result = process_lake(spark, wh.lake, rules, batch=batch)
+        result = process_lake(spark, wh.lake, rules, batch=batch, store=wh.transform)
         decision = quality_control(batch, wh.quality_log, run_ts, rules, raise_on_failure=False).first()
         _mark(spark, state, "transform_and_quality")
         try:

@@ -204,10 +204,10 @@ def run_postal_code_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_process_paris_apartments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the raw batch, then compute district aggregates from the whole lake."""
+    """Land the raw batch, then store the whole lake's district aggregates, global statistics and line counts."""
     wh = Warehouse(new_run_dir(spark, "process_paris_apartments"))
     landing.land_raw_lines(_mutations(spark, data_dir), wh.lake)
-    return process_lake(spark, wh.lake).districts
+    return process_lake(spark, wh.lake, store=wh.transform).districts
 
 
 # Ingestion ------------------------------------------------------------------------------------

@@ -36,6 +36,11 @@ class Warehouse:
         """District aggregates of a batch that passed quality control, for the load that follows."""
         return f"{self.root}/district_batch"
 
+    @property
+    def transform(self) -> str:
+        """Kept sales, district aggregates, global statistics and line counts of the last transform."""
+        return f"{self.root}/transform"
+
     @property
     def quality_log(self) -> str:
         return f"{self.root}/qualite_runs"

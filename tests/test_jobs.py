@@ -128,6 +128,9 @@ def test_daily_run_resumes_without_repeating_steps(spark, data_root, scratch):
     batch = spark.read.parquet(f"{data_root}/sf0.01/mutations.parquet")
     report = _multiset(daily_run(spark, batch, wh, "run1", T0, 2023))
     version = versioned.current_version(spark, wh.district_prices)
+    counts = versioned.read_current(spark, f"{wh.transform}/funnel").first()
+    assert counts.rows_parsed == batch.count()
+    assert versioned.read_current(spark, f"{wh.transform}/global_stats").first().total_transactions == counts.rows_kept > 0
     logged = spark.read.parquet(wh.quality_log).count()
     trends = spark.read.parquet(wh.trend_history).count()
     assert _multiset(daily_run(spark, batch, wh, "run1", T0, 2023)) == report

@@ -6,11 +6,13 @@ import contextlib
 import datetime as dt
 import io
 
+from pyspark.sql import functions as F
+
 from immostat.plans import landing, runs
 from immostat.plans.market import append_trends, read_trend_history
 from immostat.plans.transform import process_sales
 from immostat.schemas import MUTATION_COLUMNS
-from immostat.sources import lake
+from immostat.sources import lake, versioned
 
 
 def _plan(df) -> str:
@@ -50,6 +52,17 @@ def test_batch_without_postal_column_gives_empty_aggregates(spark, data_root):
     assert result.funnel.first().rows_parsed == raw.count()
 
 
+def test_transform_stores_what_the_next_steps_read(spark, data_root, scratch):
+    raw = spark.read.parquet(f"{data_root}/sf0.001/mutations.parquet")
+    for lines, some in ((raw, True), (raw.withColumn("type_local", F.lit("Maison")), False)):
+        process_sales(lines, store=scratch)
+        stored = {n: versioned.read_current(spark, f"{scratch}/{n}") for n in ("clean", "districts", "global_stats", "funnel")}
+        counts = stored["funnel"].first()
+        assert (counts.rows_parsed, counts.rows_kept) == (raw.count(), stored["clean"].count())
+        assert stored["global_stats"].first().total_transactions == counts.rows_kept
+        assert (counts.rows_kept > 0) == (stored["districts"].count() > 0) == some
+
+
 def test_trend_history_replace_year_keeps_one_copy(spark, data_root, scratch):
     stored = spark.read.parquet(f"{data_root}/sf0.001/prix_m2_arrondissement.parquet")
     for hour in (6, 7):
