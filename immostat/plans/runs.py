@@ -255,8 +255,10 @@ def run_lake_partition_read(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_delivery_lake_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per lake partition, the delivered file whose rows it holds after years were delivered again."""
-    return deliveries.lake_manifest(parse_lines(read_table(spark, data_dir, "redelivered_lines")))
+    """Land files that deliver years again; per lake partition, the file whose rows it then holds."""
+    wh = Warehouse(new_run_dir(spark, "delivery_lake_manifest"))
+    landing.land_deliveries(read_table(spark, data_dir, "redelivered_lines"), wh.lake, f"{wh.root}/applied_files")
+    return landing.landed_manifest(spark, wh.lake, f"{wh.root}/applied_files")
 
 
 def run_land_raw_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:

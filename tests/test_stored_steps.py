@@ -5,10 +5,14 @@ from __future__ import annotations
 from datetime import datetime
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from immostat.operators.deliveries import lake_manifest, latest_delivery_rows
 from immostat.operators.district_stats import stored_price_audit
-from immostat.plans import market, runs
+from immostat.plans import landing, market, runs
 from immostat.schemas import TREND_SCHEMA
+from immostat.sources.delivered import parse_lines
+from immostat.sources.lake import land
 
 
 def test_later_runs_read_and_extend_the_compacted_history(spark, scratch):
@@ -39,6 +43,22 @@ def test_last_delivery_holds_each_partition(spark):
     assert latest_delivery_rows(parsed.limit(0)).count() == 0
 
 
+def test_manifest_shows_what_the_lake_holds(spark, data_root, scratch):
+    lines = spark.read.parquet(f"{data_root}/sf0.001/redelivered_lines.parquet")
+    root, applied = f"{scratch}/lake", f"{scratch}/applied"
+    landing.land_deliveries(lines, root, applied)
+    landing.record_applied_files(lines, applied)
+    right = {tuple(r) for r in landing.landed_manifest(spark, root, applied).collect()}
+    expected = lake_manifest(parse_lines(lines)).select("annee", "dept", "file_name", "delivered_at", "rows")
+    assert right == {tuple(r) for r in expected.collect()}
+    # One partition loses all rows but one.
+    year, dept, name, at, _ = max((r for r in right if None not in r), key=lambda r: r[4])
+    held = landing.read_delivery_lake(spark, root).where((F.col("annee") == year) & (F.col("dept") == dept))
+    land(spark.createDataFrame(held.take(1), held.schema), root)
+    spoilt = {tuple(r) for r in landing.landed_manifest(spark, root, applied).collect()}
+    assert spoilt - right == {(year, dept, name, at, 1)}
+
+
 def test_audit_names_each_kind_of_difference(spark):
     schema = (
         "code_postal string, annee int, mois int, prix_m2_median decimal(10,2), prix_m2_min decimal(10,2), "
