@@ -136,6 +136,24 @@ def replay_deliveries(target: DataFrame, lines: DataFrame, rules: MarketRules =
     )
 
 
+def publish_each_delivery(
+    spark: SparkSession, table_root: str, lines: DataFrame, rules: MarketRules = DEFAULT_RULES
+) -> list[str]:
+    """Merge each file's monthly aggregates in delivery order, one published version per file; their names.
+
+    The aggregates of all files are computed and stored together; a file without any publishes an equal version.
+    """
+    files = lines.groupBy("file_name").agg(F.max("delivered_at").alias("at")).orderBy("at", "file_name").collect()
+    versioned.publish(file_district_batches(lines, rules), f"{table_root}_batches")
+    batches = versioned.read_current(spark, f"{table_root}_batches")
+    for file in files:
+        target = conform_district_table(versioned.read_current(spark, table_root))
+        batch = batches.where(F.col("file_name") == file.file_name)
+        merged = keyed_merge(target, batch, DISTRICT_KEYS, DISTRICT_MEASURES, None, keep_columns=["arrondissement"])
+        versioned.publish(merged, table_root)
+    return [file.file_name for file in files]
+
+
 def replay_deliveries_job(
     spark: SparkSession, table_root: str, lines: DataFrame, progress_log: str, rules: MarketRules = DEFAULT_RULES
 ) -> int:

@@ -14,18 +14,20 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from immostat.operators import cleaning, deliveries, district_stats, evolution, quality, ranking, trends
+from immostat.operators import cleaning, deliveries, district_stats, evolution, quality, ranking, trends, whole_sales
 from immostat.operators.merge import merge_counts
 from immostat.plans import landing, load, market
 from immostat.plans.daily import daily_run, refresh_evolution
+from immostat.plans.delivered_report import report_deliveries
 from immostat.plans.quality_control import append_quality_log, quality_control, read_quality_log
 from immostat.plans.transform import process_lake
 from immostat.plans.warehouse import Warehouse, seeded_warehouse
 from immostat.rules import DEFAULT_RULES
-from immostat.schemas import LANDED_LINES_SCHEMA, MUTATION_COLUMNS, MUTATION_SCHEMA
+from immostat.schemas import DISTRICT_PRICES_SCHEMA, LANDED_LINES_SCHEMA, MUTATION_COLUMNS, MUTATION_SCHEMA
 from immostat.sources import lake, versioned
-from immostat.sources.delivered import bad_lines, header_listing, parse_lines
+from immostat.sources.delivered import bad_lines, header_listing, join_quoted_breaks, parse_lines
 from immostat.sources.sales_table import read_cleaned_sales, write_cleaned_sales
 from immostat.sources.storage import new_run_dir, read_table, table_path
 from immostat.streaming.cleaned_sales import start_cleaned_sales_stream
@@ -95,6 +97,11 @@ def run_cleaned_sales_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_cleaned_sales(spark, wh.cleaned_sales)
 
 
+def run_sale_unit_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price per m² of each Paris sale as a whole."""
+    return whole_sales.sale_unit_prices(_mutations(spark, data_dir))
+
+
 # Quality --------------------------------------------------------------------------------------
 
 
@@ -218,6 +225,11 @@ def run_csv_tolerant_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_lines(_lines(spark, data_dir)).drop("delivered_at")
 
 
+def run_csv_quoted_breaks_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered files with line breaks inside quoted fields, parsed by record."""
+    return parse_lines(join_quoted_breaks(read_table(spark, data_dir, "quoted_break_lines"))).drop("delivered_at")
+
+
 def run_header_normalise(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered file's header names before and after normalisation."""
     return header_listing(_lines(spark, data_dir))
@@ -261,6 +273,11 @@ def run_delivery_lake_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.landed_manifest(spark, wh.lake, f"{wh.root}/applied_files")
 
 
+def run_delivery_replacement_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows that each replacement of a lake partition added, removed and left unchanged."""
+    return deliveries.replacement_changes(read_table(spark, data_dir, "redelivered_lines"))
+
+
 def run_land_raw_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every delivered file so later deliveries replace earlier ones; the lake read back."""
     wh = Warehouse(new_run_dir(spark, "land_raw_deliveries"))
@@ -351,6 +368,22 @@ def run_upsert_replay_deliveries(spark: SparkSession, data_dir: str) -> DataFram
     return wh.read_district_prices(spark)
 
 
+def run_district_price_history_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The district price table as of each version, one published per delivered file."""
+    wh = seeded_warehouse(spark, data_dir, "district_price_history_versions", ["prix_m2_arrondissement"])
+    names = load.publish_each_delivery(spark, wh.district_prices, read_table(spark, data_dir, "redelivered_lines"))
+    files = spark.createDataFrame(list(enumerate([None, *names])), "version int, file_name string")
+    # The stored table is published first, as version 1, and counts as version 0 here.
+    stored = versioned.read_versions(spark, wh.district_prices).withColumn("version", F.col("version") - 1)
+    return stored.join(F.broadcast(files), "version").select("version", "file_name", *DISTRICT_PRICES_SCHEMA.names)
+
+
+def run_delivered_files_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole run from delivered files to the report lines of the report year."""
+    wh = seeded_warehouse(spark, data_dir, "delivered_files_to_report", ["prix_m2_arrondissement", "qualite_runs"])
+    return report_deliveries(spark, read_table(spark, data_dir, "redelivered_lines"), wh, _now(), REPORT_YEAR)
+
+
 def run_daily_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole daily run over the raw batch; returns the report lines after the upsert."""
     wh = seeded_warehouse(

@@ -57,6 +57,10 @@ class Warehouse:
     def evolution(self) -> str:
         return f"{self.root}/evolution_mensuelle"
 
+    @property
+    def report(self) -> str:
+        return f"{self.root}/report"
+
     @property
     def quarantine(self) -> str:
         return f"{self.root}/quarantine"

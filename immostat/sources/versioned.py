@@ -56,6 +56,13 @@ def read_current(spark: SparkSession, root: str, schema=None) -> DataFrame:
     return reader.parquet(row["path"])
 
 
+def read_versions(spark: SparkSession, root: str) -> DataFrame:
+    """The rows of every committed version, with its number as ``version``."""
+    paths = {r["version"]: r["path"] for r in spark.read.parquet(_commits(root)).collect()}
+    number = F.regexp_extract("_metadata.file_path", r"/v(\d+)-[0-9a-f]{32}/[^/]*$", 1).cast("int")
+    return spark.read.parquet(*paths.values()).select(number.alias("version"), "*")
+
+
 def publish(df: DataFrame, root: str, partition_by: list[str] | None = None) -> int:
     """Write ``df`` as the next version and commit it; returns the new version number."""
     spark = df.sparkSession
