@@ -8,7 +8,6 @@ import numpy as np
 
 #: Pairs replaced in one pass over a shard, at most.
 PAIRS_PER_ROUND = 1024
-ROUNDS = 8
 LEAST_COUNT = 8
 #: Pairs are first counted by a hash of so many bits. Only pairs whose hash is frequent are counted exactly.
 HASH_BITS = 20
@@ -58,11 +57,11 @@ def compress(ids: np.ndarray, ends: np.ndarray, vocabulary: int) -> tuple[Gramma
 
     ``ends`` marks the last id of each document. Its id is never part of a pair, so every document
     keeps symbols of its own. A round counts all pairs, gives the most frequent ones a new symbol each,
-    and replaces their occurrences from left to right.
+    and replaces their occurrences from left to right, until no pair is frequent.
     """
     symbols, last = ids.astype(np.uint32), ends
     rules, lengths = np.zeros((0, 2), np.uint32), np.zeros(0, np.int64)
-    for _ in range(ROUNDS):
+    while True:
         free = np.flatnonzero(~(last[:-1] | last[1:]))
         pairs = (symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:])[free]
         hashes = _hashed(pairs)

@@ -47,6 +47,15 @@ def test_grammar_round_trip():
     assert len(compress(np.tile(np.arange(50), 60), np.zeros(3000, bool), 100)[0].symbols) < 1000
 
 
+def test_grammar_leaves_no_frequent_pair():
+    ends = np.zeros(80_000, bool)
+    ends[1999::2000] = True
+    copies = np.tile(np.random.default_rng(1).integers(0, 500, 2000), 40)
+    grammar, last = compress(copies, ends, 500)
+    assert len(grammar.symbols) == 2 * 40 == 2 * last.sum()
+    assert (grammar.expand() == copies).all()
+
+
 def test_token_files_round_trip(spark, odd_docs, odd_rows, encodings, tokenizer_dir, scratch):
     write_token_files(odd_docs, f"{scratch}/tokens", read_definition(tokenizer_dir))
     found = sorted(read_documents(spark, f"{scratch}/tokens").collect(), key=lambda r: r.start)
