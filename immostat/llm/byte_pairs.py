@@ -1,11 +1,11 @@
 """Byte-level BPE by higher-order functions.
 
-A word's bytes are folded pair by pair: each step joins the neighbours whose joint piece has the lowest
-rank, until none has one. The ranks are a literal map, so the work is one projection and no join. The most
-frequent distinct words are folded once, beforehand, into a second map; all other words are folded where
-they stand. Both maps reach the tasks as scalar subqueries (see :func:`held`).
-
-Pieces of bytes are held as strings with one ISO-8859-1 character per byte.
+A word is folded merge by merge: each step joins all neighbours of the lowest rank, until no two have one. Pieces
+are characters: a byte has its ISO-8859-1 character, the piece with id i the character 256 + i. So a word in any
+state is a string, a merge replaces two characters by one, and of several merges the least string has the lowest
+rank. The merges are a literal map, so the work is one projection and no join. The most frequent distinct words are
+folded once, beforehand, into a second map; all other words are folded where they stand. Both maps reach the tasks
+as scalar subqueries (see :func:`held`).
 """
 
 from __future__ import annotations
@@ -29,13 +29,18 @@ PATTERN = (
 )
 #: Words folded beforehand, and the number of documents in which they are looked for. Both only save
 #: time: every other word gets the same ids where it stands.
-FREQUENT_WORDS = 200_000
-SAMPLED_DOCUMENTS = 10_000
+FREQUENT_WORDS = 300_000
+SAMPLED_DOCUMENTS = 30_000
 #: The frequent words are few bytes but much work; a stated number keeps them from being merged into one task.
 FOLDING_TASKS = 64
 #: A literal map is searched from end to end, so it is cut into many small ones by a hash.
 BUCKETS = 1 << 14
-NO_RANK = (1 << 31) - 1
+#: Every two characters that stand side by side.
+NEIGHBOURS = r"(?s)(?=(..))"
+#: Characters below stand for single bytes.
+BYTES = 256
+#: Beyond these, Unicode has a gap.
+MOST_IDS = 0xD800 - BYTES
 
 
 def read_ranks(path: str) -> dict[str, int]:
@@ -64,12 +69,41 @@ def look_up(buckets: Column, key: Column) -> Column:
     return F.get(buckets, _bucket(key))[key]
 
 
-def rank_literal(ranks: dict[str, int]) -> Column:
-    """The ranks as a literal, cut into buckets."""
+def _character(piece: str, ranks: dict[str, int]) -> str:
+    """The one character that stands for a piece of bytes."""
+    if ranks[piece] >= MOST_IDS:
+        raise ValueError(f"a vocabulary may have at most {MOST_IDS} ids")
+    return piece if len(piece) == 1 else chr(BYTES + ranks[piece])
+
+
+def last_merge(piece: str, ranks: dict[str, int]) -> list[str]:
+    """The parts of a piece before its last merge; more than two if no merges lead to it."""
+    parts, own = list(piece), ranks[piece]
+    while len(parts) > 2:
+        rank, at = min((ranks.get(a + b, own), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
+        if rank >= own:
+            break
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]
+    return parts
+
+
+def merge_literal(ranks: dict[str, int]) -> Column:
+    """The merges as a literal, cut into buckets: from two characters to their joint one followed by the two.
+
+    A piece always comes about by the same last merge, since its bytes alone decide about all merges before.
+    """
     buckets: list[dict] = [{} for _ in range(BUCKETS)]
-    for piece, rank in ranks.items():
-        buckets[zlib.crc32(piece.encode()) % BUCKETS][piece] = rank
-    return F.from_json(F.lit(json.dumps(buckets)), "array<map<string,int>>")
+    for piece in ranks:
+        parts = last_merge(piece, ranks)
+        if len(parts) == 2:
+            pair = "".join(_character(part, ranks) for part in parts)
+            buckets[zlib.crc32(pair.encode()) % BUCKETS][pair] = _character(piece, ranks) + pair
+    return F.from_json(F.lit(json.dumps(buckets)), "array<map<string,string>>")
+
+
+def byte_ids(ranks: dict[str, int]) -> Column:
+    """The ids of the 256 bytes."""
+    return F.array(*[F.lit(ranks.get(chr(b))).cast("int") for b in range(BYTES)])
 
 
 def piece_literal(ranks: dict[str, int]) -> Column:
@@ -85,42 +119,30 @@ def _with(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def fold_word(word: Column, ranks: Column) -> Column:
-    """The ids of one word: neighbours of the lowest joint rank are joined, leftmost first.
-
-    The state lists the pieces so far, each with its rank joined with the next one. The last piece has no
-    next one and stays at ``NO_RANK``.
-    """
+def fold_word(word: Column, merges: Column) -> Column:
+    """A word's pieces as a string of characters. Once nothing can be joined, the remaining steps do nothing."""
 
-    def ranked(piece: Column, following: Column) -> Column:
-        joint = F.coalesce(look_up(ranks, F.concat(piece, following)), F.lit(NO_RANK))
-        return F.struct(piece.alias("piece"), joint.cast("long").alias("joint"))
+    def lowest(pieces: Column) -> Column:
+        pairs = F.regexp_extract_all(pieces, F.lit(NEIGHBOURS), F.lit(1))
+        return F.array_min(F.transform(pairs, lambda pair: look_up(merges, pair)))
 
-    def joined(state: Column, at: Column) -> Column:
-        piece = F.concat(F.get(state, at)["piece"], F.get(state, at + 1)["piece"])
-        before = F.array(ranked(F.get(state, at - 1)["piece"], piece))
-        return F.concat(
-            F.slice(state, F.lit(1), F.greatest(at - 1, F.lit(0))),
-            F.when(at > 0, before).otherwise(F.slice(state, 1, 0)),
-            F.array(ranked(piece, F.get(state, at + 2)["piece"])),
-            F.slice(state, at + 3, F.size(state)),
-        )
+    def joined(pieces: Column, merge: Column) -> Column:
+        replaced = F.replace(pieces, F.substring(merge, 2, 2), F.substring(merge, 1, 1))
+        return F.struct(F.coalesce(replaced, pieces).alias("pieces"), (merge.isNotNull() & (F.length(replaced) > 1)).alias("open"))
 
     def step(state: Column, _: Column) -> Column:
-        # Rank and place in one number: its least value is the leftmost place of the lowest rank.
-        # array_position would find the place too, but takes as long as all the rest of a step.
-        lowest = F.array_min(F.transform(state, lambda own, at: F.shiftleft(own["joint"], 31) + at))
-        place = F.filter(F.array(lowest), lambda low: F.shiftright(low, 31) < NO_RANK)
-        return F.aggregate(place, state, lambda own, low: joined(own, low.bitwiseAND(NO_RANK).cast("int")))
+        return F.when(state["open"], _with(lowest(state["pieces"]), lambda merge: joined(state["pieces"], merge))).otherwise(state)
 
     size = F.octet_length(word)
-    pieces = F.split(F.decode(F.encode(word, "UTF-8"), "ISO-8859-1"), "")
-    return F.aggregate(
-        F.when(size > 1, F.sequence(F.lit(2), size)).otherwise(F.array().cast("array<int>")),
-        F.zip_with(pieces, F.slice(pieces, F.lit(2), size), ranked),
-        step,
-        lambda state: F.transform(state, lambda own: look_up(ranks, own["piece"])),
-    )
+    steps = F.when(size > 1, F.sequence(F.lit(2), size)).otherwise(F.array().cast("array<int>"))
+    start = F.struct(F.decode(F.encode(word, "UTF-8"), "ISO-8859-1").alias("pieces"), (size > 1).alias("open"))
+    return F.aggregate(steps, start, step, lambda state: state["pieces"])
+
+
+def piece_ids(pieces: Column, ids_of_bytes: Column) -> Column:
+    """The ids that a string of piece characters stands for."""
+    codes = F.transform(F.when(pieces != "", F.split(pieces, "")).otherwise(F.array().cast("array<string>")), F.ascii)
+    return F.transform(codes, lambda code: F.when(code >= BYTES, code - BYTES).otherwise(F.get(ids_of_bytes, code)))
 
 
 def split_words(text: Column) -> Column:
@@ -128,29 +150,30 @@ def split_words(text: Column) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PATTERN), F.lit(0))
 
 
-def frequent_words(docs: DataFrame, ranks: Column, text_col: str = "text", most: int = FREQUENT_WORDS) -> Column:
-    """Ids of at most ``most`` frequent words of a sample as one value, cut into buckets."""
+def frequent_words(docs: DataFrame, merges: Column, text_col: str = "text") -> Column:
+    """Pieces of at most ``FREQUENT_WORDS`` frequent words of a sample as one value, cut into buckets."""
     share = min(1.0, SAMPLED_DOCUMENTS / max(1, docs.count()))
     words = docs.sample(share, seed=1).select(F.explode(split_words(docs[text_col])).alias("word"))
-    often = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(most).repartition(FOLDING_TASKS, "word")
-    work = often.select("word", held(docs.sparkSession, ranks).alias("ranks"))
-    entries = work.select("word", _with(F.col("ranks"), lambda own: fold_word(F.col("word"), own)).alias("ids"))
+    often = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(FREQUENT_WORDS).repartition(FOLDING_TASKS, "word")
+    work = often.select("word", held(docs.sparkSession, merges).alias("merges"))
+    entries = work.select("word", _with(F.col("merges"), lambda own: fold_word(F.col("word"), own)).alias("pieces"))
     filled = entries.groupBy(_bucket(F.col("word")).alias("bucket")).agg(
-        F.map_from_entries(F.collect_list(F.struct("word", "ids"))).alias("entries")
+        F.map_from_entries(F.collect_list(F.struct("word", "pieces"))).alias("entries")
     )
     every = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket")).join(filled, "bucket", "left")
     in_order = F.array_sort(F.collect_list(F.struct("bucket", F.map_entries("entries").alias("entries"))))
     return every.agg(F.transform(in_order, lambda b: F.map_from_entries(b["entries"])).alias("value")).scalar()
 
 
-def encode(text: Column, ranks: Column, frequent: Column) -> Column:
+def encode(text: Column, merges: Column, frequent: Column, ids_of_bytes: Column) -> Column:
     """Token ids of a whole text, each word by itself. A null or empty text has none."""
 
-    def ids(known: Column, own: Column) -> Column:
-        return F.flatten(F.transform(split_words(text), lambda w: F.coalesce(look_up(known, w), fold_word(w, own))))
+    def pieces(known: Column, own: Column) -> Column:
+        return F.array_join(F.transform(split_words(text), lambda w: F.coalesce(look_up(known, w), fold_word(w, own))), "")
 
     # Each map stands in the plan once.
-    return _with(frequent, lambda known: _with(ranks, lambda own: ids(known, own)))
+    whole = _with(frequent, lambda known: _with(merges, lambda own: pieces(known, own)))
+    return _with(whole, lambda own: piece_ids(own, ids_of_bytes))
 
 
 def decode(ids: Column, pieces: Column) -> Column:
@@ -166,12 +189,14 @@ def packed(ids: Column, size: int) -> Column:
 
 def encode_documents(docs: DataFrame, rank_file: str, text_col: str = "text") -> DataFrame:
     """``docs`` as struct ``row`` with ``token_ids``, by the ranks of a .tiktoken file."""
-    ranks = rank_literal(read_ranks(rank_file))
+    ranks = read_ranks(rank_file)
+    merges = merge_literal(ranks)
     rows = docs.select(
         F.struct("*").alias("row"), docs[text_col].alias("text"),
-        held(docs.sparkSession, ranks).alias("ranks"), frequent_words(docs, ranks, text_col).alias("frequent"),
+        held(docs.sparkSession, merges).alias("merges"), frequent_words(docs, merges, text_col).alias("frequent"),
     )
-    return rows.select("row", encode(F.col("text"), F.col("ranks"), F.col("frequent")).alias("token_ids"))
+    ids = encode(F.col("text"), F.col("merges"), F.col("frequent"), byte_ids(ranks))
+    return rows.select("row", ids.alias("token_ids"))
 
 
 def document_byte_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from immostat.llm.bitmaps import bitmaps, size_for, with_hit
 from immostat.llm.tables import stored, table
 
+#: A group of more than one 4,096th of all rows is large; there are at most 4,096 of them.
+GRAIN = 4096
+
 
 def normalised(text: Column) -> Column:
     """The text as it is compared: A-Z in lower case, null as empty."""
@@ -41,7 +44,8 @@ def mark_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     repeat that id. ``row`` holds all input columns, whatever their names.
     """
     rows = docs.select(F.struct("*").alias("row"), docs[id_col].alias("id"), docs[text_col].alias("text"))
-    size = size_for(docs.count())
+    n_rows = docs.count()
+    size = size_for(n_rows)
     shared = stored(_shared_bits(rows.select("text"), size), "shared_bits")
     looked_up = rows
     for half, bit in enumerate(_filter_bits(F.col("text"), size)):
@@ -55,10 +59,18 @@ def mark_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         looked_up.where(suspect).select("row", "id", sha, F.monotonically_increasing_id().alias("place")),
         "possible_duplicates",
     )
-    groups = compared.groupBy("text_sha256").agg(
-        F.max(F.struct("id", "place")).alias("keep"), F.count("*").alias("group_size")
+    groups = stored(
+        compared.groupBy("text_sha256").agg(F.max(F.struct("id", "place")).alias("keep"), F.count("*").alias("group_size")),
+        "equal_texts",
     )
-    marked = compared.join(groups, "text_sha256").select(
+    # Rows of large groups stay where they are and meet the group's own row there; all others are shuffled.
+    large = F.col("group_size") * GRAIN > n_rows
+    hot = F.broadcast(groups.where(large))
+    marked = compared.join(hot, "text_sha256").unionByName(
+        compared.join(F.broadcast(groups.where(large).select("text_sha256")), "text_sha256", "left_anti").join(
+            groups.where(~large), "text_sha256"
+        )
+    ).select(
         "row", F.col("keep.id").alias("keep_id"), "group_size", (F.col("place") == F.col("keep.place")).alias("kept"), "text_sha256"
     )
     return alone.unionByName(marked)

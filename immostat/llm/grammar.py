@@ -7,7 +7,7 @@ from dataclasses import dataclass
 import numpy as np
 
 #: Pairs replaced in one pass over a shard, at most.
-PAIRS_PER_ROUND = 1024
+PAIRS_PER_ROUND = 16_384
 LEAST_COUNT = 8
 #: Pairs are first counted by a hash of so many bits. Only pairs whose hash is frequent are counted exactly.
 HASH_BITS = 20
@@ -40,6 +40,20 @@ class Grammar:
         return ids
 
 
+    def expand_all(self) -> np.ndarray:
+        """The ids behind all symbols. Each rule is expanded once, then copied wherever it stands."""
+        rules = Grammar(self.first, self.rules, self.lengths, np.arange(self.first, self.first + len(self.rules), dtype=np.uint32))
+        # A literal id is a rule of its own length 1, kept after the rules' ids.
+        ruled = self.symbols >= self.first
+        known = np.concatenate([rules.expand(), self.symbols[~ruled]])
+        starts, spans = np.empty(len(self.symbols), np.int64), self.spans()
+        total = int(self.lengths.sum())
+        starts[ruled] = (np.cumsum(self.lengths) - self.lengths)[self.symbols[ruled].astype(np.int64) - self.first]
+        starts[~ruled] = total + np.arange(len(self.symbols) - int(ruled.sum()))
+        shifts = starts - (np.cumsum(spans) - spans)
+        return known[np.repeat(shifts, spans) + np.arange(int(spans.sum()))]
+
+
 def _lengths(symbols: np.ndarray, first: int, lengths: np.ndarray) -> np.ndarray:
     spans = np.ones(len(symbols), np.int64)
     ruled = symbols >= first
@@ -68,17 +82,17 @@ def compress(ids: np.ndarray, ends: np.ndarray, vocabulary: int) -> tuple[Gramma
         frequent = np.bincount(hashes, minlength=1 << HASH_BITS) >= LEAST_COUNT
         kinds, counts = np.unique(pairs[frequent[hashes]], return_counts=True)
         often = np.flatnonzero(counts >= LEAST_COUNT)
-        often = often[np.argsort(-counts[often], kind="stable")][:PAIRS_PER_ROUND]
         if not len(often):
             break
-        kinds = np.sort(kinds[often])
-        chosen = np.zeros(1 << HASH_BITS, bool)
-        chosen[_hashed(kinds)] = True
-        likely = np.flatnonzero(chosen[hashes])
-        found = np.searchsorted(kinds, pairs[likely])
-        found[found == len(kinds)] = 0
-        same = kinds[found] == pairs[likely]
-        hit, rule = free[likely[same]], found[same]
+        kinds = kinds[often[np.argsort(-counts[often], kind="stable")][:PAIRS_PER_ROUND]]
+        # Of pairs that share a hash the most frequent one is taken; the others wait for the next round.
+        kinds = kinds[np.sort(np.unique(_hashed(kinds), return_index=True)[1])]
+        rule_of = np.full(1 << HASH_BITS, -1, np.int32)
+        rule_of[_hashed(kinds)] = np.arange(len(kinds), dtype=np.int32)
+        found = rule_of[hashes]
+        likely = np.flatnonzero(found >= 0)
+        likely = likely[kinds[found[likely]] == pairs[likely]]
+        hit, rule = free[likely], found[likely]
         # Of occurrences that overlap in a row, every other one is replaced.
         starts = np.concatenate([[True], np.diff(hit) > 1])
         run = hit[np.maximum.accumulate(np.where(starts, np.arange(len(hit)), 0))]

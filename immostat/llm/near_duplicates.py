@@ -73,12 +73,15 @@ def shingles(text: str | None) -> np.ndarray:
 
 
 def signature(keys: np.ndarray) -> np.ndarray:
-    """128 MinHash values of a set, 16 bits each; zeros for an empty set."""
+    """128 MinHash values of a set, the lower 16 bits of each; zeros for an empty set.
+
+    The least hash of a large set has no upper bits to tell it from others.
+    """
     least = np.full(HASHES, 0xFFFFFFFF if len(keys) else 0, np.uint32)
     short = (keys >> np.uint64(32)).astype(np.uint32)
     for at in range(0, len(short), COLUMNS_AT_ONCE):
         least = np.minimum(least, (short[at : at + COLUMNS_AT_ONCE, None] * _FACTORS + _TERMS).min(0))
-    return (least >> np.uint32(16)).astype("<u2")
+    return (least & np.uint32(0xFFFF)).astype("<u2")
 
 
 @cache

@@ -27,7 +27,7 @@ def token_count(text: Column, definition: str) -> Column:
     @F.pandas_udf("long")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield pd.Series([len(ids) for ids in encoder(definition).encode(list(texts))], dtype="int64")
+            yield pd.Series([len(encoder(definition).encode(own)) for own in texts], dtype="int64")
 
     return count(text)
 

@@ -25,24 +25,22 @@ from immostat.sources.storage import new_run_dir
 
 #: A shard is closed when it holds so many ids.
 SHARD_IDS = 1_000_000
-#: Texts encoded at a time.
-SLICE = 256
 END = 2
 
 SHARD_SCHEMA = (
-    "part int, shard int, n_ids long, doc_ids array<long>, id_counts array<long>, symbol_ends array<long>, "
+    "part int, first_in_part long, n_ids long, doc_ids array<long>, id_counts array<long>, symbol_ends array<long>, "
     "vocabulary long, rules binary, rule_lengths binary, symbols binary"
 )
 
 
-def _pack(part: int, shard: int, doc_ids: list, ids: list[np.ndarray], vocabulary: int) -> dict:
+def _pack(part: int, first: int, doc_ids: list, ids: list[np.ndarray], vocabulary: int) -> dict:
     counts = np.array([len(x) for x in ids], np.int64)
     ends = np.zeros(counts.sum(), bool)
     ends[counts.cumsum() - 1] = True
     grammar, last = compress(np.concatenate(ids), ends, vocabulary)
     return {
         "part": part,
-        "shard": shard,
+        "first_in_part": first,
         "n_ids": int(counts.sum()),
         "doc_ids": doc_ids,
         "id_counts": counts.tolist(),
@@ -63,23 +61,19 @@ def write_token_files(
     with the same id are ordered by a hash of their text. A document is never split.
     """
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, shard, doc_ids, ids, held = TaskContext.get().partitionId(), 0, [], [], 0
+        part, first, doc_ids, ids, held = TaskContext.get().partitionId(), 0, [], [], 0
         tokens = encoder(definition)
         vocabulary = max(tokens.tokenizer.get_vocab_size(), end + 1)
         for batch in batches:
-            for at in range(0, batch.num_rows, SLICE):
-                piece = batch.slice(at, SLICE)
-                for doc_id, encoded in zip(
-                    piece.column("id").to_pylist(), tokens.encode(piece.column("text").to_pylist()), strict=True
-                ):
-                    doc_ids.append(doc_id)
-                    ids.append(np.append(encoded, np.uint32(end)))
-                    held += len(ids[-1])
-                    if held >= SHARD_IDS:
-                        yield _batch([_pack(part, shard, doc_ids, ids, vocabulary)])
-                        shard, doc_ids, ids, held = shard + 1, [], [], 0
+            for doc_id, text in zip(batch.column("id").to_pylist(), batch.column("text"), strict=True):
+                doc_ids.append(doc_id)
+                ids.append(np.append(tokens.encode(text.as_py()), np.uint32(end)))
+                held += len(ids[-1])
+                if held >= SHARD_IDS:
+                    yield _batch([_pack(part, first, doc_ids, ids, vocabulary)])
+                    first, doc_ids, ids, held = first + held, [], [], 0
         if ids:
-            yield _batch([_pack(part, shard, doc_ids, ids, vocabulary)])
+            yield _batch([_pack(part, first, doc_ids, ids, vocabulary)])
 
     rows = docs.select(docs[id_col].cast("long").alias("id"), docs[text_col].alias("text"))
     in_order = rows.repartitionByRange("id", F.xxhash64("text")).sortWithinPartitions("id", F.xxhash64("text"))
@@ -87,7 +81,7 @@ def write_token_files(
 
 
 _ARROW_SCHEMA = pa.schema(
-    [("part", pa.int32()), ("shard", pa.int32()), ("n_ids", pa.int64())]
+    [("part", pa.int32()), ("first_in_part", pa.int64()), ("n_ids", pa.int64())]
     + [(name, pa.list_(pa.int64())) for name in ("doc_ids", "id_counts", "symbol_ends")]
     + [("vocabulary", pa.int64())]
     + [(name, pa.binary()) for name in ("rules", "rule_lengths", "symbols")]
@@ -117,21 +111,12 @@ def read_document(row: dict, position: int) -> np.ndarray:
 def read_shards(spark: SparkSession, path: str) -> DataFrame:
     """The shards of a file set with ``first``, the number of ids in all shards before each."""
     shards = spark.read.schema(SHARD_SCHEMA).parquet(path)
-    # One row per written part, of which there are as many as the writing job had partitions.
     parts = shards.groupBy(F.col("part").alias("of")).agg(F.sum("n_ids").alias("ids"))
     earlier = Window.orderBy("of").rowsBetween(Window.unboundedPreceding, -1)
     offsets = parts.select("of", F.coalesce(F.sum("ids").over(earlier), F.lit(0)).alias("before"))
-    within = Window.partitionBy("part").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (
-        shards.select("part", "shard", "n_ids")
-        .join(offsets, F.col("part") == F.col("of"))
-        .select(
-            F.col("part").alias("at_part"), F.col("shard").alias("at_shard"),
-            (F.col("before") + F.coalesce(F.sum("n_ids").over(within), F.lit(0))).alias("first"),
-        )
-    )
-    placed = shards.join(starts, (F.col("part") == F.col("at_part")) & (F.col("shard") == F.col("at_shard")))
-    return placed.drop("at_part", "at_shard")
+    # One row per task of the job that wrote the files, so the shards themselves stay where they are.
+    placed = shards.join(F.broadcast(offsets), F.col("part") == F.col("of"))
+    return placed.withColumn("first", F.col("before") + F.col("first_in_part")).drop("of", "before")
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
@@ -141,7 +126,7 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for at in range(batch.num_rows):
                 row = batch.slice(at, 1).to_pylist()[0]
-                ids = grammar_of(row).expand().astype("<u4")
+                ids = grammar_of(row).expand_all().astype("<u4")
                 counts = np.array(row["id_counts"], np.int64)
                 cuts = np.concatenate([[0], counts.cumsum()])
                 sums = [zlib.crc32(ids[a:b].tobytes()) for a, b in zip(cuts, cuts[1:])]
@@ -150,7 +135,7 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
                     ["doc_id", "start", "n_tokens", "ids_crc32"],
                 )
 
-    return read_shards(spark, path).mapInArrow(expanded, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return read_shards(spark, path).drop("symbol_ends").mapInArrow(expanded, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:

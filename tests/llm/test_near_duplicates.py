@@ -75,6 +75,15 @@ def test_pruning_keeps_similar_pairs_and_drops_others():
     assert fewest_agreeing(16) < fewest_agreeing(128) < 103
 
 
+def test_very_long_texts_are_candidates_only_if_similar():
+    rng = np.random.default_rng(7)
+    base = rng.integers(0, 1 << 63, 200_000, np.uint64)
+    similar = np.concatenate([base[:185_000], rng.integers(0, 1 << 63, 15_000, np.uint64)])
+    signatures = np.stack([signature(s) for s in (base, similar, *rng.integers(0, 1 << 63, (4, 200_000), np.uint64))])
+    assert surviving(signatures, np.zeros(5, int), np.arange(1, 6)).tolist() == [True, False, False, False, False]
+    assert (signatures[0] == signatures[2:]).mean() < 0.01
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, x) for x in range(101, 130)] + [(201, 200), (200, 201)]
     found = {r.node: r.component for r in components(spark.createDataFrame(links, "node long, near long")).collect()}

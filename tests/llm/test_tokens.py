@@ -2,12 +2,14 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import zlib
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from immostat.llm import byte_pairs, encoding
 from immostat.llm.byte_pairs import decode, encode_documents, packed, piece_literal, read_ranks
 from immostat.llm.encoding import WordEncoder, read_definition
 from immostat.llm.grammar import compress
@@ -27,10 +29,22 @@ def encodings(odd_rows, tokenizer_dir):
 
 
 def test_words_encode_like_whole_texts(odd_rows, encodings, tokenizer_dir):
-    texts = [row[1] for row in odd_rows] + ["a <|endoftext|>b\u001cc d ΟΔΟΣ é ́f"]
     words = WordEncoder(read_definition(tokenizer_dir))
-    assert [ids.tolist() for ids in words.encode(texts[:-1])] == encodings
-    assert words.encode(texts[-1:])[0].tolist() == words.tokenizer.encode(texts[-1], add_special_tokens=False).ids
+    assert [words.encode(row[1]).tolist() for row in odd_rows] == encodings
+    latin = "".join(map(chr, range(0x21, 0x100)))
+    rng = random.Random(2)
+    others = ["a <|endoftext|>b\u001cc d ΟΔΟΣ e\u0301 \u0301f", "Ab\tc\r\nD\u00a0e \u3000 f", latin, "it's we'LL 'twas''d o'd--'s", "日本 語 İI ǅ"]
+    others += [" ".join("".join(rng.choices(latin, k=rng.randrange(1, 9))) for _ in range(50)) for _ in range(200)]
+    for text in others:
+        assert words.encode(text).tolist() == words.tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
+def test_word_cache_is_bounded(tokenizer_dir, monkeypatch):
+    monkeypatch.setattr(encoding, "MOST_BYTES", 50_000)
+    words = WordEncoder(read_definition(tokenizer_dir))
+    for i in range(5000):
+        words.encode(f"word{i} " + "y" * 5000)
+        assert words.held < 60_000 and len(words) < 300
 
 
 def test_grammar_round_trip():
@@ -39,7 +53,7 @@ def test_grammar_round_trip():
         ends = rng.random(len(ids)) < 0.01
         ends[-1] = True
         grammar, last = compress(ids, ends, 100)
-        assert grammar.expand().tolist() == ids.tolist()
+        assert grammar.expand().tolist() == grammar.expand_all().tolist() == ids.tolist()
         assert grammar.spans().sum() == len(ids)
         stops, marks = np.flatnonzero(last) + 1, np.flatnonzero(ends) + 1
         assert len(stops) == len(marks)
@@ -86,7 +100,7 @@ def test_context_table(odd_docs, no_docs, encodings, tokenizer_dir):
     assert context_table(length_histogram(no_docs, read_definition(tokenizer_dir))).count() == 0
 
 
-def test_byte_pairs_equal_tiktoken(odd_docs, odd_rows, no_docs, tokenizer_dir):
+def test_byte_pairs_equal_tiktoken(spark, odd_docs, odd_rows, no_docs, tokenizer_dir, monkeypatch):
     import tiktoken
 
     path = os.path.join(tokenizer_dir, "byte_bpe_multi_50k.tiktoken")
@@ -106,3 +120,10 @@ def test_byte_pairs_equal_tiktoken(odd_docs, odd_rows, no_docs, tokenizer_dir):
         assert bytes(row.bytes) == (row.text or "").encode()
         assert row.digest == hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest()
     assert encode_documents(no_docs, path).count() == 0
+    # Words that no map knows: of letters that repeat, of any characters, and one of 20,000 letters.
+    rng = random.Random(9)
+    words = ["".join(rng.choices(letters, k=rng.randrange(1, 30))) for letters in ("ab", "aeinrst", "aé日\U0001f600 \x00-") for _ in range(700)]
+    texts = [" ".join(words[i : i + 50]) for i in range(0, len(words), 50)] + ["".join(rng.choices("etaoin", k=20_000)), "a" * 20_000]
+    monkeypatch.setattr(byte_pairs, "FREQUENT_WORDS", 10)
+    for row in encode_documents(spark.createDataFrame([(t,) for t in texts], "text string"), path).collect():
+        assert row.token_ids == own.encode_ordinary(row.row.text)
