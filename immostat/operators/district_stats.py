@@ -43,7 +43,7 @@ def _district_rows(stats: DataFrame, rules: MarketRules, period_cols) -> DataFra
         F.col("arrondissement").cast("int").alias("arrondissement"),
         *period_cols,
         _money(F.col("value_sum") / F.col("n")).alias("prix_m2_moyen"),
-        _money(F.col("value_median")).alias("prix_m2_median"),
+        _money(F.col("median_exact")).alias("prix_m2_median"),
         _money(F.col("value_min")).alias("prix_m2_min"),
         _money(F.col("value_max")).alias("prix_m2_max"),
         F.col("n").cast("bigint").alias("nb_transactions"),
@@ -92,7 +92,7 @@ def district_stats_monthly_approx(
             F.sum("prix_m2").alias("value_sum"),
             F.min("prix_m2").alias("value_min"),
             F.max("prix_m2").alias("value_max"),
-            F.percentile_approx("prix_m2", 0.5, accuracy).alias("value_median"),
+            F.percentile_approx("prix_m2", 0.5, accuracy).alias("median_exact"),
             F.sum("surface_reelle_bati").alias("sum_surface_reelle_bati"),
         )
     )
@@ -140,7 +140,7 @@ def _district_sql(period_select: str, period_group: str, where: str = "") -> str
     return f"""WITH {M.cleaned_sales_cte()}
 SELECT printf('%05d', 75000 + arrondissement) AS code_postal, CAST(arrondissement AS INTEGER) AS arrondissement,
        {period_select},
-       {M.money('avg(prix_m2)')} AS prix_m2_moyen, {M.money('median(prix_m2)')} AS prix_m2_median,
+       {M.money('avg(prix_m2)')} AS prix_m2_moyen, {M.median_money('prix_m2')} AS prix_m2_median,
        {M.money('min(prix_m2)')} AS prix_m2_min, {M.money('max(prix_m2)')} AS prix_m2_max,
        COUNT(*) AS nb_transactions, {M.money('avg(surface_reelle_bati)')} AS surface_moyenne
 FROM clean {where}
@@ -194,7 +194,7 @@ def district_quartiles_yearly(clean: DataFrame, rules: MarketRules = DEFAULT_RUL
         F.col("annee").cast("int").alias("annee"),
         F.col("n").cast("bigint").alias("nb_transactions"),
         _money(F.col("value_q0")).alias("prix_m2_q1"),
-        _money(F.col("value_median")).alias("prix_m2_median"),
+        _money(F.col("median_exact")).alias("prix_m2_median"),
         _money(F.col("value_q1")).alias("prix_m2_q3"),
         _money(F.col("value_q1") - F.col("value_q0")).alias("ecart_interquartile"),
     )
@@ -203,7 +203,7 @@ def district_quartiles_yearly(clean: DataFrame, rules: MarketRules = DEFAULT_RUL
 DISTRICT_QUARTILES_YEARLY_SQL = f"""WITH {M.cleaned_sales_cte()}
 SELECT printf('%05d', 75000 + arrondissement) AS code_postal, CAST(arrondissement AS INTEGER) AS arrondissement,
        CAST(year(date_mutation) AS INTEGER) AS annee, COUNT(*) AS nb_transactions,
-       {M.money('quantile_cont(prix_m2, 0.25)')} AS prix_m2_q1, {M.money('median(prix_m2)')} AS prix_m2_median,
+       {M.money('quantile_cont(prix_m2, 0.25)')} AS prix_m2_q1, {M.median_money('prix_m2')} AS prix_m2_median,
        {M.money('quantile_cont(prix_m2, 0.75)')} AS prix_m2_q3,
        {M.money('quantile_cont(prix_m2, 0.75) - quantile_cont(prix_m2, 0.25)')} AS ecart_interquartile
 FROM clean WHERE date_mutation IS NOT NULL

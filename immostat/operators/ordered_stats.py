@@ -24,6 +24,8 @@ one sort of a narrow projection yields every statistic of a group.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,6 +35,8 @@ from immostat.sources.storage import shared_dir
 _OFFSET_BITS = 33
 # Largest middle-row list broadcast to the sorted rows; beyond it a shuffle join is used.
 BROADCAST_TARGET_ROWS = 500_000
+# Holds the shortest decimal text of every value from 10 to 1e18, and of smaller ones to 16 places.
+EXACT = "decimal(34,16)"
 
 
 def group_stats(
@@ -48,6 +52,10 @@ def group_stats(
     continuous quantile (interpolating between the two neighbouring values,
     as ``percentile_cont`` does).
 
+    ``median_exact`` is the median as a decimal: the mean of two middle values is not rounded to a double, so a
+    median that lies on half a cent can be told from one just below it. It is null where a value has more than 18
+    digits before the point.
+
     Rows whose value is null are ignored, as SQL aggregates do. Null keys form
     their own groups. With no keys the result is one row over the whole input
     (count 0 and null statistics when it is empty).
@@ -115,6 +123,7 @@ def group_stats(
 
     middles = picked.groupBy(*[F.col(k).alias(f"_m_{k}") for k in keys]).agg(
         ((at(0, "lo") + at(0, "hi")) / 2).alias("value_median"),
+        ((at(0, "lo").try_cast(EXACT) + at(0, "hi").try_cast(EXACT)) * F.lit(Decimal("0.5"))).alias("median_exact"),
         *[at(i, side).alias(f"_{side}{i}") for i in range(1, len(fractions)) for side in ("lo", "hi")],
     )
 
@@ -140,6 +149,7 @@ def group_stats(
         "value_min",
         "value_max",
         "value_median",
+        "median_exact",
         *[f"sum_{c}" for c in sum_columns],
         *quantile_cols,
     )
@@ -147,7 +157,7 @@ def group_stats(
         # A global statistic has exactly one row, even for an empty input.
         out = out.agg(
             F.coalesce(F.max("n"), F.lit(0)).alias("n"),
-            *[F.max(c).alias(c) for c in ["value_sum", "value_min", "value_max", "value_median"]],
+            *[F.max(c).alias(c) for c in ["value_sum", "value_min", "value_max", "value_median", "median_exact"]],
             *[F.max(f"sum_{c}").alias(f"sum_{c}") for c in sum_columns],
             *[F.max(f"value_q{i}").alias(f"value_q{i}") for i in range(len(fractions) - 1)],
         )

@@ -7,7 +7,7 @@ plausibility bounds, and duplicates are surplus exact copies of a line.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from immostat import sql_macros as M
@@ -26,17 +26,6 @@ def validity_rate(kept, total):
     return F.coalesce(F.try_divide(kept.cast("double"), total.cast("double")) * 100.0, F.lit(0.0))
 
 
-def single_row(*frames: DataFrame) -> DataFrame:
-    """Combine one-row aggregates with distinct columns into one row, without a join."""
-    merged = frames[0]
-    for f in frames[1:]:
-        merged = merged.unionByName(f, allowMissingColumns=True)
-    names = []
-    for f in frames:
-        names += [c for c in f.columns if c not in names]
-    return merged.agg(*[F.max(c).alias(c) for c in names])
-
-
 def row_funnel(df: DataFrame, rules: MarketRules = DEFAULT_RULES) -> DataFrame:
     """Lines parsed and lines kept, in one pass (partial counts per task, one row merged)."""
     return with_sale_columns(df, KEEP_INPUTS).agg(
@@ -68,25 +57,32 @@ def duplicate_count(df: DataFrame, columns: list[str] | None = None) -> DataFram
 
 
 def quality_profile(df: DataFrame, rules: MarketRules = DEFAULT_RULES, columns: list[str] | None = None) -> DataFrame:
-    """Totals, validity rate, outliers and surplus duplicates of a parsed batch, as one row."""
-    columns = columns or df.columns
-    d = with_sale_columns(df, KEEP_INPUTS)
+    """Totals, validity rate, outliers and surplus duplicates of a parsed batch, as one row.
+
+    The batch is read once: it is grouped into distinct lines over ``columns`` (all unless named), and every count
+    weighs a distinct line by its copies.
+    """
+    distinct = df.groupBy(*(columns or df.columns)).agg(F.count(F.lit(1)).alias("_copies"))
     price = lenient_number("valeur_fonciere")
     area = lenient_number("surface_reelle_bati")
-    counts = d.agg(
-        F.count(F.lit(1)).alias("nb_total"),
-        F.count_if(keep_condition(rules)).alias("nb_valides"),
-        F.count_if(price <= F.lit(rules.price_floor)).alias("nb_prix_aberrant"),
-        F.count_if((area < F.lit(rules.area_min)) | (area > F.lit(rules.area_max))).alias("nb_surface_aberrante"),
+
+    def lines(condition) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("_copies"))), F.lit(0))
+
+    counts = with_sale_columns(distinct, KEEP_INPUTS).agg(
+        lines(F.lit(True)).alias("nb_total"),
+        lines(keep_condition(rules)).alias("nb_valides"),
+        lines(price <= F.lit(rules.price_floor)).alias("nb_prix_aberrant"),
+        lines((area < F.lit(rules.area_min)) | (area > F.lit(rules.area_max))).alias("nb_surface_aberrante"),
+        F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).alias("nb_doublons"),
     )
-    dups = duplicate_count(df, columns)
-    return single_row(counts, dups).select(
+    return counts.select(
         "nb_total",
         "nb_valides",
         validity_rate(F.col("nb_valides"), F.col("nb_total")).alias("taux_validite"),
         "nb_prix_aberrant",
         "nb_surface_aberrante",
-        F.coalesce(F.col("nb_doublons"), F.lit(0)).cast("bigint").alias("nb_doublons"),
+        "nb_doublons",
     )
 
 

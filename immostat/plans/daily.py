@@ -50,6 +50,16 @@ def _mark(spark: SparkSession, state: str, step: str, status: str = "done") -> N
     ).write.mode("append").parquet(f"{state}/steps")
 
 
+def _first_start(spark: SparkSession, state: str, run_ts: datetime) -> datetime:
+    """When the run was first started: stored then, so that a run resumed later stamps its rows alike."""
+    try:
+        return spark.read.parquet(f"{state}/started").first()["at"]
+    except AnalysisException:
+        started = spark.createDataFrame([(run_ts,)], "at timestamp_ntz")
+        started.coalesce(1).write.parquet(f"{state}/started")
+        return run_ts
+
+
 def refresh_evolution(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """Recompute the monthly evolution from the stored cleaned sales, replace it whole and register it."""
     evo = monthly_evolution(read_cleaned_sales(spark, wh.cleaned_sales))
@@ -68,9 +78,13 @@ def daily_run(
     year: int | None = None,
     rules: MarketRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Run (or resume) the daily job for ``batch``; returns the stored report lines."""
+    """Run (or resume) the daily job for ``batch``; returns the stored report lines.
+
+    A resumed run keeps the ``run_ts`` of its first start.
+    """
     year = rules.fixed_year if year is None else year
     state = wh.run_state(run_id)
+    run_ts = _first_start(spark, state, run_ts)
     done = _done_steps(spark, state)
     gate_failure: QualityGateError | None = None
 

@@ -10,7 +10,7 @@ from pyspark.sql.utils import AnalysisException
 
 from immostat.operators.cleaning import clean_sales
 from immostat.operators.district_stats import DISTRICT_STATS_FIXED_SQL
-from immostat.operators.merge import check_batch_keys, keyed_merge, merge_counts
+from immostat.operators.merge import check_batch_keys, keyed_merge
 from immostat.operators.ordered_stats import group_stats
 from immostat.functions.rounding import half_up
 from immostat.rules import DEFAULT_RULES, MarketRules
@@ -57,18 +57,14 @@ def upsert_district_prices(spark: SparkSession, table_root: str, batch: DataFram
     """Merge a batch into the versioned district table and publish the result as one new version.
 
     Returns the rows processed (inserts plus updates = the batch's rows). The
-    previous version stays readable until the new one is committed.
+    previous version stays readable until the new one is committed. Merges that run at the same time all survive.
     """
-    target = versioned.read_current(spark, table_root)
-    # Stored first: the key check, the counts and the merge all read it.
+    # Stored first: the key check, the count and the merge all read it.
     batch_root = f"{table_root}_batches"
-    versioned.publish(conform_district_batch(batch), batch_root)
-    batch = versioned.read_current(spark, batch_root)
+    batch = versioned.read_version(spark, batch_root, versioned.publish(conform_district_batch(batch), batch_root))
     check_batch_keys(batch, DISTRICT_KEYS)
-    counts = merge_counts(target, batch, DISTRICT_KEYS).first()
-    merged = merge_district_batch(target, batch, run_ts, check=False)
-    versioned.publish(merged, table_root)
-    return int(counts["rows_processed"])
+    versioned.update(spark, table_root, lambda target: merge_district_batch(target, batch, run_ts, check=False))
+    return batch.count()
 
 
 def initialise_table(df: DataFrame, table_root: str) -> None:
@@ -101,7 +97,7 @@ def file_district_batches(lines: DataFrame, rules: MarketRules = DEFAULT_RULES)
         F.col("annee").cast("int").alias("annee"),
         F.col("mois").cast("int").alias("mois"),
         _money(F.col("value_sum") / F.col("n")).alias("prix_m2_moyen"),
-        _money(F.col("value_median")).alias("prix_m2_median"),
+        _money(F.col("median_exact")).alias("prix_m2_median"),
         _money(F.col("value_min")).alias("prix_m2_min"),
         _money(F.col("value_max")).alias("prix_m2_max"),
         F.col("n").cast("bigint").alias("nb_transactions"),
@@ -144,13 +140,16 @@ def publish_each_delivery(
     The aggregates of all files are computed and stored together; a file without any publishes an equal version.
     """
     files = lines.groupBy("file_name").agg(F.max("delivered_at").alias("at")).orderBy("at", "file_name").collect()
-    versioned.publish(file_district_batches(lines, rules), f"{table_root}_batches")
-    batches = versioned.read_current(spark, f"{table_root}_batches")
+    batch_root = f"{table_root}_batches"
+    batches = versioned.read_version(spark, batch_root, versioned.publish(file_district_batches(lines, rules), batch_root))
+
+    def merged(target: DataFrame, batch: DataFrame) -> DataFrame:
+        target = conform_district_table(target)
+        return keyed_merge(target, batch, DISTRICT_KEYS, DISTRICT_MEASURES, None, keep_columns=["arrondissement"])
+
     for file in files:
-        target = conform_district_table(versioned.read_current(spark, table_root))
         batch = batches.where(F.col("file_name") == file.file_name)
-        merged = keyed_merge(target, batch, DISTRICT_KEYS, DISTRICT_MEASURES, None, keep_columns=["arrondissement"])
-        versioned.publish(merged, table_root)
+        versioned.update(spark, table_root, lambda target, batch=batch: merged(target, batch))
     return [file.file_name for file in files]
 
 
@@ -171,8 +170,7 @@ def replay_deliveries_job(
     n_files = pending.select("file_name").distinct().count()
     if n_files == 0:
         return 0
-    target = versioned.read_current(spark, table_root)
-    versioned.publish(replay_deliveries(target, pending, rules), table_root)
+    versioned.update(spark, table_root, lambda target: replay_deliveries(target, pending, rules))
     record_applied_files(pending, progress_log)
     return n_files
 

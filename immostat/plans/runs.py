@@ -86,8 +86,8 @@ def run_rejected_rows_by_reason(spark: SparkSession, data_dir: str) -> DataFrame
 def run_outlier_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store, then read back, the segment lines failing only the area or price bounds."""
     wh = Warehouse(new_run_dir(spark, "outlier_quarantine"))
-    cleaning.outlier_quarantine(_mutations(spark, data_dir)).write.mode("overwrite").parquet(wh.quarantine)
-    return spark.read.parquet(wh.quarantine)
+    cleaning.outlier_quarantine(_mutations(spark, data_dir)).write.mode("overwrite").parquet(wh.rejected_sales)
+    return spark.read.parquet(wh.rejected_sales)
 
 
 def run_cleaned_sales_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,8 +238,8 @@ def run_header_normalise(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_bad_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store, then read back, the body lines with more fields than their header."""
     wh = Warehouse(new_run_dir(spark, "bad_line_quarantine"))
-    bad_lines(_lines(spark, data_dir)).write.mode("overwrite").parquet(wh.quarantine)
-    return spark.read.parquet(wh.quarantine)
+    bad_lines(_lines(spark, data_dir)).write.mode("overwrite").parquet(wh.bad_lines)
+    return spark.read.parquet(wh.bad_lines)
 
 
 def run_delivery_file_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,8 +62,14 @@ class Warehouse:
         return f"{self.root}/report"
 
     @property
-    def quarantine(self) -> str:
-        return f"{self.root}/quarantine"
+    def rejected_sales(self) -> str:
+        """Sales set aside for an implausible area or price."""
+        return f"{self.root}/quarantine/sales"
+
+    @property
+    def bad_lines(self) -> str:
+        """Delivered lines with more fields than their header."""
+        return f"{self.root}/quarantine/lines"
 
     def run_state(self, run_id: str) -> str:
         return f"{self.root}/_runs/{run_id}"

@@ -37,6 +37,11 @@ def money(x: str, precision: int = 10, scale: int = 2) -> str:
     return f"CAST(CAST({x} AS VARCHAR) AS DECIMAL({precision},{scale}))"
 
 
+def median_money(x: str, precision: int = 10, scale: int = 2) -> str:
+    """Median of a DOUBLE, its two middle values averaged as decimals, rounded half away from zero."""
+    return f"CAST(median(CAST(CAST({x} AS VARCHAR) AS DECIMAL(34,16))) AS DECIMAL({precision},{scale}))"
+
+
 def cleaned_sales_cte() -> str:
     """`clean` CTE: kept Paris apartment sales with parsed measures."""
     cp = postal("code_postal")

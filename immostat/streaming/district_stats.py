@@ -72,6 +72,12 @@ def district_stats_monthly_schema() -> T.StructType:
     return T.StructType([T.StructField(c, types.get(c, money)) for c in DISTRICT_STATS_COLUMNS])
 
 
+def read_months(spark: SparkSession, root: str, months: list[tuple[int, int]]) -> DataFrame:
+    """Stored rows of some months (year, month). As literal values they prune the other months' folders."""
+    stored = spark.read.schema(ROW_SCHEMA).parquet(_rows_root(root))
+    return stored.where((F.col("annee") * 12 + F.col("mois")).isin([year * 12 + month for year, month in months]))
+
+
 def update_batch(batch: DataFrame, batch_id: int, root: str, rules: MarketRules = DEFAULT_RULES) -> None:
     """Fold one micro-batch of raw lines into the stored rows and statistics."""
     spark = batch.sparkSession
@@ -97,9 +103,8 @@ def update_batch(batch: DataFrame, batch_id: int, root: str, rules: MarketRules
             .partitionBy("annee", "mois", "batch")
             .parquet(_rows_root(root))
         )
-        stored = spark.read.schema(ROW_SCHEMA).parquet(_rows_root(root))
-        months = touched.select("annee", "mois").distinct()
-        rows = stored.join(months, ["annee", "mois"], "left_semi").join(touched, GROUP_KEYS, "left_semi")
+        months = [(r.annee, r.mois) for r in touched.select("annee", "mois").distinct().collect()]
+        rows = read_months(spark, root, months).join(touched, GROUP_KEYS, "left_semi")
         fresh = district_stats_monthly(rows.drop("annee", "mois", "batch"), rules)
         previous = read_stream_stats(spark, root)
         untouched = previous.join(touched, GROUP_KEYS, "left_anti")

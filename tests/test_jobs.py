@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import statistics
+from concurrent.futures import ThreadPoolExecutor
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from immostat.operators.quality import QualityGateError
+from immostat.plans import daily
 from immostat.plans.daily import daily_run
 from immostat.plans.landing import land_deliveries, land_raw_lines, read_delivery_lake
 from immostat.plans.load import initialise_table, replay_deliveries
@@ -116,6 +118,35 @@ def test_versioned_table_keeps_previous_version_until_commit(spark, scratch):
     assert [r.x for r in versioned.read_current(spark, root).collect()] == [3]
 
 
+def test_merges_at_the_same_time_both_survive(spark, scratch):
+    root, others = f"{scratch}/t", [2, 3]
+    versioned.publish(spark.createDataFrame([(1,)], "x int"), root)
+
+    def add(x):
+        def change(df):
+            # Another writer commits while this one is still at work.
+            if others:
+                other = others.pop()
+                versioned.update(spark, root, lambda df: df.union(spark.createDataFrame([(other,)], "x int")))
+            return df.union(spark.createDataFrame([(x,)], "x int"))
+
+        return change
+
+    assert versioned.update(spark, root, add(4)) == 4
+    assert sorted(r.x for r in versioned.read_current(spark, root).collect()) == [1, 2, 3, 4]
+    counts = {r.version: r["count"] for r in versioned.read_versions(spark, root).groupBy("version").count().collect()}
+    assert counts == {1: 1, 2: 2, 3: 3, 4: 4}
+
+
+def test_many_writers_lose_no_merge(spark, scratch):
+    root = f"{scratch}/t"
+    versioned.publish(spark.createDataFrame([(0,)], "x int"), root)
+    with ThreadPoolExecutor(4) as pool:
+        added = [pool.submit(versioned.update, spark, root, lambda df, x=x: df.union(df.sparkSession.createDataFrame([(x,)], "x int"))) for x in range(1, 9)]
+        assert sorted(a.result() for a in added) == list(range(2, 10))
+    assert sorted(r.x for r in versioned.read_current(spark, root).collect()) == list(range(9))
+
+
 def _seed(spark, data_root, wh):
     initialise_table(spark.read.parquet(f"{data_root}/sf0.01/prix_m2_arrondissement.parquet"), wh.district_prices)
     spark.read.parquet(f"{data_root}/sf0.01/qualite_runs.parquet").write.parquet(wh.quality_log)
@@ -140,6 +171,24 @@ def test_daily_run_resumes_without_repeating_steps(spark, data_root, scratch):
     assert spark.sql("SELECT COUNT(*) AS n FROM evolution_mensuelle").first().n > 0
 
 
+def test_daily_run_restarted_later_stores_its_trends_once(spark, data_root, scratch, monkeypatch):
+    wh = Warehouse(scratch)
+    _seed(spark, data_root, wh)
+    batch = spark.read.parquet(f"{data_root}/sf0.01/mutations.parquet")
+
+    def stop(spark, state, step, status="done", mark=daily._mark):
+        if step == "trends":
+            raise KeyboardInterrupt  # the rows are written, the step is not yet marked
+        mark(spark, state, step, status)
+
+    with monkeypatch.context() as stopping, pytest.raises(KeyboardInterrupt):
+        stopping.setattr(daily, "_mark", stop)
+        daily_run(spark, batch, wh, "run1", T0, 2023)
+    stored = _multiset(spark.read.parquet(wh.trend_history))
+    daily_run(spark, batch, wh, "run1", T0 + dt.timedelta(minutes=5), 2023)
+    assert _multiset(spark.read.parquet(wh.trend_history)) == stored
+
+
 def test_daily_run_with_failing_gate_logs_and_skips_the_upsert(spark, data_root, scratch):
     wh = Warehouse(scratch)
     _seed(spark, data_root, wh)

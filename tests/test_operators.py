@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from immostat.functions.rounding import half_up
 from immostat.operators.district_stats import district_stats_monthly, district_stats_monthly_approx
 from immostat.operators.merge import BatchKeyError, check_batch_keys, keyed_merge, merge_counts
 from immostat.operators.ordered_stats import group_stats
@@ -182,3 +183,13 @@ def test_report_lines_round_half_to_even(spark):
     # Null medians rank first.
     assert lines[1] == "75002      | " + " " * 15 + " | " + " " * 15 + " | " + " " * 7 + " | " + " " * 8 + " m²"
     assert lines[2] == "75001      | " + "10000".rjust(15) + " | " + "10002".rjust(15) + " | " + "12".rjust(7) + " | " + "36.6".rjust(8) + " m²"
+
+
+def test_medians_on_half_a_cent_round_away_from_zero(spark):
+    # Made-up prices in cents: every group's two middle values are one cent apart.
+    rng = random.Random(11)
+    cents = [rng.randrange(100_000, 2_000_000) for _ in range(5000)]
+    rows = [(i, (c + k) / 100) for i, c in enumerate(cents) for k in (0, 1)]
+    stats = group_stats(spark.createDataFrame(rows, "g long, v double"), ["g"], "v")
+    found = {r.g: r.m for r in stats.select("g", half_up(F.col("median_exact"), 2, 10).alias("m")).collect()}
+    assert found == {i: Decimal(c + 1) / 100 for i, c in enumerate(cents)}

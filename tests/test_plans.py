@@ -8,11 +8,14 @@ import io
 
 from pyspark.sql import functions as F
 
+from immostat.operators.deliveries import latest_delivery_rows
 from immostat.plans import landing, runs
 from immostat.plans.market import append_trends, read_trend_history
-from immostat.plans.transform import process_sales
+from immostat.plans.transform import process_lake, process_sales
 from immostat.schemas import MUTATION_COLUMNS
 from immostat.sources import lake, versioned
+from immostat.sources.delivered import parse_lines
+from immostat.streaming.district_stats import read_months, update_batch
 
 
 def _plan(df) -> str:
@@ -70,3 +73,32 @@ def test_trend_history_replace_year_keeps_one_copy(spark, data_root, scratch):
     hist = read_trend_history(spark, f"{scratch}/h")
     assert hist.count() == stored.where("annee = 2023").count()
     assert {r.created_at.hour for r in hist.collect()} == {7}
+
+
+def test_landing_a_batch_without_postal_column(spark, data_root, scratch):
+    raw = spark.read.parquet(f"{data_root}/sf0.001/mutations.parquet").drop("code_postal")
+    raw.write.parquet(f"{scratch}/mutations.parquet")
+    assert runs.run_process_paris_apartments(spark, scratch).count() == 0
+    landing.land_raw_lines(raw, f"{scratch}/lake")
+    result = process_lake(spark, f"{scratch}/lake", batch=raw)
+    g = result.global_stats.first()
+    assert (g.prix_median_global, g.prix_moyen_global, g.total_transactions) == (None, None, 0)
+    assert tuple(result.funnel.first()) == (raw.count(), 0)
+
+
+def test_staged_deliveries_are_not_parsed_again(spark, data_root):
+    lines = spark.read.parquet(f"{data_root}/sf0.001/redelivered_lines.parquet")
+    assert "regexp" in _plan(parse_lines(lines))
+    assert "regexp" not in _plan(latest_delivery_rows(landing.stage_deliveries(lines)))
+
+
+def test_statistics_stream_reads_touched_months_only(spark, data_root, scratch):
+    batch = spark.read.parquet(f"{data_root}/sf0.001/mutations.parquet")
+    update_batch(batch, 0, scratch)
+    plan = _plan(read_months(spark, scratch, [(2023, 5), (2023, 6)]))
+    assert "PartitionFilters: [((annee" in plan and "IN (24281,24282)" in plan
+
+
+def test_quality_profile_reads_the_batch_once(spark, data_root):
+    plan = _plan(runs.run_quality_profile(spark, f"{data_root}/sf0.001"))
+    assert plan.count("ReadSchema:") == 1
