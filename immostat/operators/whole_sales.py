@@ -2,28 +2,48 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from immostat.functions.parsing import iso_date
-from immostat.operators.cleaning import annotate, keep_condition
+from immostat.functions.parsing import iso_date, lenient_number
+from immostat.operators.cleaning import annotate, area_ok, keep_condition, price_ok, with_sale_columns
 from immostat.rules import DEFAULT_RULES, MarketRules
 
 
-def sale_unit_prices(raw: DataFrame, rules: MarketRules = DEFAULT_RULES) -> DataFrame:
-    """Per sale with a kept line: flats, lines, the shared price and the price per m² of all flats together.
+def _anywhere(rules: MarketRules) -> Column:
+    """The keep rule without its postal part: a flat sold anywhere for a plausible price and area."""
+    price, area = lenient_number("valeur_fonciere"), lenient_number("surface_reelle_bati")
+    segment = (F.col("type_local") == rules.property_type) & (F.col("nature_mutation") == rules.sale_nature)
+    return F.coalesce(segment & area_ok(area, rules) & price_ok(price, rules), F.lit(False))
+
+
+def _whole_sales(raw: DataFrame, kept: Column, rules: MarketRules) -> DataFrame:
+    """One row per sale with a kept line, with the place of its kept lines.
 
     Exact copies of a line count once. Only lines of sales with a kept line are compared with each other.
     """
-    ids = raw.where(keep_condition(rules)).select(F.col("id_mutation").alias("_id")).distinct()
+    ids = raw.where(kept).select(F.col("id_mutation").alias("_id")).distinct()
     lines = raw.join(ids, raw["id_mutation"].eqNullSafe(ids["_id"]), "left_semi").distinct()
-    kept = F.col("_keep")
-    sales = annotate(lines, rules).groupBy("id_mutation").agg(
-        F.min(F.when(kept, F.col("_cp"))).alias("code_postal"),
-        F.min(F.when(kept, iso_date("date_mutation"))).alias("date_mutation"),
-        F.count_if(kept).alias("flats"),
+    own = F.col("_kept")
+    sales = annotate(lines, rules).withColumn("_kept", kept).groupBy("id_mutation").agg(
+        F.min(F.when(own, F.col("_cp"))).alias("code_postal"),
+        F.min(F.when(own, iso_date("date_mutation"))).alias("date_mutation"),
+        F.count_if(own).alias("flats"),
         F.count(F.lit(1)).alias("sale_lines"),
-        F.max(F.when(kept, F.col("_price"))).alias("valeur_fonciere"),
-        F.sum(F.when(kept, F.col("_area"))).alias("surface_totale"),
+        F.max(F.when(own, F.col("_price"))).alias("valeur_fonciere"),
+        F.sum(F.when(own, F.col("_area"))).alias("surface_totale"),
+        F.max(F.when(own, lenient_number("longitude"))).alias("longitude"),
+        F.max(F.when(own, lenient_number("latitude"))).alias("latitude"),
     )
     return sales.withColumn("prix_m2", F.col("valeur_fonciere") / F.col("surface_totale"))
+
+
+def sale_unit_prices(raw: DataFrame, rules: MarketRules = DEFAULT_RULES) -> DataFrame:
+    """Per sale with a kept line: flats, lines, the shared price and the price per m² of all flats together."""
+    return _whole_sales(with_sale_columns(raw, ["longitude", "latitude"]), keep_condition(rules), rules).drop("longitude", "latitude")
+
+
+def single_flats(raw: DataFrame, rules: MarketRules = DEFAULT_RULES, anywhere: bool = False) -> DataFrame:
+    """Sales of one flat, with its longitude and latitude; of the whole country with ``anywhere``, else of Paris."""
+    kept = _anywhere(rules) if anywhere else keep_condition(rules)
+    return _whole_sales(with_sale_columns(raw, ["longitude", "latitude"]), kept, rules).where("flats = 1")

@@ -16,11 +16,24 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from immostat.operators import cleaning, deliveries, district_stats, evolution, quality, ranking, trends, whole_sales
+from immostat.operators import (
+    cleaning,
+    deliveries,
+    district_stats,
+    evolution,
+    postal_repair,
+    price_index,
+    price_map,
+    quality,
+    ranking,
+    trends,
+    whole_sales,
+)
 from immostat.operators.merge import merge_counts
 from immostat.plans import landing, load, market
 from immostat.plans.daily import daily_run, refresh_evolution
 from immostat.plans.delivered_report import report_deliveries
+from immostat.plans.lake_history import store_sales_history
 from immostat.plans.quality_control import append_quality_log, quality_control, read_quality_log
 from immostat.plans.transform import process_lake
 from immostat.plans.warehouse import Warehouse, seeded_warehouse
@@ -102,6 +115,21 @@ def run_sale_unit_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return whole_sales.sale_unit_prices(_mutations(spark, data_dir))
 
 
+def run_postal_code_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines without a valid postal code, with the code their street or commune mostly has."""
+    return postal_repair.postal_code_repair(_mutations(spark, data_dir))
+
+
+def run_price_map_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median price per m² of flats on a zoomable map of the country."""
+    return price_map.price_map_tiles(whole_sales.single_flats(_mutations(spark, data_dir), anywhere=True))
+
+
+def run_quality_adjusted_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly price index of Paris flats, free of which districts and sizes happened to sell."""
+    return price_index.quality_adjusted_index(whole_sales.single_flats(_mutations(spark, data_dir)))
+
+
 # Quality --------------------------------------------------------------------------------------
 
 
@@ -278,6 +306,12 @@ def run_delivery_replacement_changes(spark: SparkSession, data_dir: str) -> Data
     return deliveries.replacement_changes(read_table(spark, data_dir, "redelivered_lines"))
 
 
+def run_lake_sales_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every delivered sale row with the periods in which the lake held it; the table read back."""
+    lines = read_table(spark, data_dir, "redelivered_lines")
+    return store_sales_history(spark, lines, f"{new_run_dir(spark, 'lake_sales_history')}/history")
+
+
 def run_land_raw_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every delivered file so later deliveries replace earlier ones; the lake read back."""
     wh = Warehouse(new_run_dir(spark, "land_raw_deliveries"))
