@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from immostat.operators import (
     cleaning,
+    comparable_sales,
     deliveries,
     district_stats,
     evolution,
@@ -120,6 +121,11 @@ def run_postal_code_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return postal_repair.postal_code_repair(_mutations(spark, data_dir))
 
 
+def run_comparable_sales_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each Paris flat's price per m² as its nearest sales of the year before suggest it."""
+    return comparable_sales.comparable_sales_estimate(whole_sales.single_flats(_mutations(spark, data_dir)))
+
+
 def run_price_map_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median price per m² of flats on a zoomable map of the country."""
     return price_map.price_map_tiles(whole_sales.single_flats(_mutations(spark, data_dir), anywhere=True))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import random
 import statistics
 from collections import Counter, defaultdict
 
@@ -11,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from immostat.operators.comparable_sales import comparable_sales_estimate
 from immostat.operators.price_index import quality_adjusted_index
 from immostat.operators.price_map import price_map_tiles
 from immostat.plans import runs
@@ -79,6 +81,34 @@ def test_tiles_hold_their_sales(spark, sales):
     assert found == {k: (len(v), pytest.approx(statistics.median(v))) for k, v in tiles.items()} and tiles
 
 
+def _estimates(flats):
+    """Compare every flat with every other one."""
+    for i, code, day, price, x, y in flats:
+        near = sorted(
+            ((2 * (u - x)) ** 2 + (3 * (v - y)) ** 2, -d.toordinal(), j, p)
+            for j, _, d, p, u, v in flats if 1 <= (day - d).days <= 365
+        )[:10]
+        yield i, (code, day, len(near), statistics.median(n[3] for n in near) if near else None)
+
+
+@pytest.mark.parametrize("tile_rows", [40, 16_384])
+def test_estimates_equal_all_comparisons(spark, tile_rows):
+    # Made-up sales on a coarse grid, so that many distances are equal; a third of them in one building.
+    rng = random.Random(6)
+    flats = []
+    for i in range(600):
+        x, y = (2_350_000, 48_850_000) if i % 3 == 0 else (2_300_000 + 1000 * rng.randrange(60), 48_830_000 + 1000 * rng.randrange(40))
+        flats.append((f"{rng.randrange(10**6)}-{i}", "75001", dt.date(2020, 1, 1) + dt.timedelta(rng.randrange(1200)), float(rng.randrange(5, 15)), x, y))
+    rows = [(i, c, d, p, x / 1e6, y / 1e6) for i, c, d, p, x, y in flats]
+    rows += [("no date", "75001", None, 1.0, 2.3, 48.8), ("no place", "75001", dt.date(2021, 1, 1), 1.0, None, 48.8)]
+    schema = "id_mutation string, code_postal string, date_mutation date, prix_m2 double, longitude double, latitude double"
+    df = spark.createDataFrame(rows, schema)
+    found = comparable_sales_estimate(df, tile_rows).collect()
+    assert {r.id_mutation: (r.code_postal, r.date_mutation, r.comparables, r.prix_m2_estime) for r in found} == dict(_estimates(flats))
+    assert len(found) == len(flats)
+    assert comparable_sales_estimate(df.where("false"), tile_rows).count() == 0
+
+
 def test_places_off_the_map(spark):
     rows = [(180.0, 0.0, 1.0), (-180.0, 85.0, 2.0), (0.0, 85.1, 3.0), (None, 1.0, 4.0), (-0.001, 0.001, 5.0)]
     found = price_map_tiles(spark.createDataFrame(rows, "longitude double, latitude double, prix_m2 double")).where("zoom = 5").collect()
