@@ -43,6 +43,8 @@ class WordEncoder(dict):
         self.held = 0
 
     def _encoded(self, word: str) -> bytes:
+        if word.isascii() and word.isalpha() and word.islower():
+            return array("I", [token.id for token in self.model.tokenize(word)]).tobytes()
         if not LATIN.fullmatch(word):
             ids = self.tokenizer.encode(word, add_special_tokens=False).ids if word else []
             return array("I", ids).tobytes()

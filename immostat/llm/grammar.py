@@ -10,7 +10,7 @@ import numpy as np
 PAIRS_PER_ROUND = 16_384
 LEAST_COUNT = 8
 #: Pairs are first counted by a hash of so many bits. Only pairs whose hash is frequent are counted exactly.
-HASH_BITS = 20
+HASH_BITS = 18
 
 
 @dataclass(frozen=True)
