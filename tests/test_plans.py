@@ -95,8 +95,10 @@ def test_staged_deliveries_are_not_parsed_again(spark, data_root):
 def test_statistics_stream_reads_touched_months_only(spark, data_root, scratch):
     batch = spark.read.parquet(f"{data_root}/sf0.001/mutations.parquet")
     update_batch(batch, 0, scratch)
-    plan = _plan(read_months(spark, scratch, [(2023, 5), (2023, 6)]))
-    assert "PartitionFilters: [((annee" in plan and "IN (24281,24282)" in plan
+    files = read_months(spark, scratch, [(2023, 5), (2023, 6)], 1).inputFiles()
+    assert {f.split("/annee=")[1].rsplit("/", 1)[0] for f in files} == {
+        "2023/mois=5/level=0/run=0", "2023/mois=6/level=0/run=0"
+    }
 
 
 def test_quality_profile_reads_the_batch_once(spark, data_root):

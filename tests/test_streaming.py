@@ -15,7 +15,13 @@ from immostat.plans.landing import land_deliveries, read_delivery_lake
 from immostat.schemas import LANDED_LINES_SCHEMA, MUTATION_SCHEMA
 from immostat.sources.sales_table import read_cleaned_sales
 from immostat.streaming.cleaned_sales import start_cleaned_sales_stream
-from immostat.streaming.district_stats import read_stream_stats, start_district_stats_stream
+from immostat.streaming.district_stats import (
+    read_months,
+    read_stream_stats,
+    runs_of,
+    start_district_stats_stream,
+    update_batch,
+)
 from immostat.streaming.funnel import read_funnel, start_funnel_stream
 from immostat.streaming.landing import start_landing_stream
 from immostat.streaming.sources import run_to_end, stream_table
@@ -64,6 +70,30 @@ def test_district_stats_stream_counts_late_sales(spark, data_root, scratch):
     assert _multiset(read_stream_stats(spark, out)) == _multiset(district_stats_monthly(clean_sales(raw)))
 
 
+def test_runs_hold_every_batch_once():
+    for fan_in in (2, 3, 16):
+        for batches in range(1, 300):
+            runs = runs_of(batches, fan_in)
+            held = [b for level, a, z in runs for b in range(a * fan_in**level, (z + 1) * fan_in**level)]
+            assert held == list(range(batches))
+            assert all(z - a + 1 < fan_in for _, a, z in runs)
+
+
+def test_district_stats_stream_merges_its_stored_rows(spark, data_root, scratch):
+    raw = spark.read.parquet(f"{data_root}/sf0.001/mutations.parquet")
+    parts = raw.randomSplit([1.0] * 4, seed=5)
+    nothing = raw.limit(0)
+    # The third batch keeps no row, yet counts as one; the fourth is replayed after a stop.
+    for batch_id, part in enumerate([parts[0], parts[1], nothing, parts[2], parts[2], parts[3]]):
+        update_batch(part, batch_id - (batch_id > 3), scratch, fan_in=2)
+    assert _multiset(read_stream_stats(spark, scratch)) == _multiset(district_stats_monthly(clean_sales(raw)))
+    months = [(r.annee, r.mois) for r in read_stream_stats(spark, scratch).select("annee", "mois").distinct().collect()]
+    rows = read_months(spark, scratch, months, 5, fan_in=2)
+    assert {(r.level, r.run) for r in rows.select("level", "run").distinct().collect()} == {(2, 0), (0, 4)}
+    dated = clean_sales(raw).where("date_mutation is not null")
+    assert rows.count() == dated.count()
+
+
 def test_funnel_stream_matches_batch_funnel(spark, data_root, scratch):
     raw = spark.read.parquet(f"{data_root}/sf0.01/mutations.parquet")
     staging, files = _split_into_files(raw, f"{scratch}/in", 3)
