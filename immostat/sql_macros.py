@@ -33,13 +33,13 @@ def iso_date(x: str) -> str:
 
 
 def money(x: str, precision: int = 10, scale: int = 2) -> str:
-    """Round a DOUBLE half away from zero through its shortest decimal text."""
-    return f"CAST(CAST({x} AS VARCHAR) AS DECIMAL({precision},{scale}))"
+    """Round a DOUBLE half away from zero through its shortest decimal text; NULL where the type cannot hold it."""
+    return f"TRY_CAST(CAST({x} AS VARCHAR) AS DECIMAL({precision},{scale}))"
 
 
 def median_money(x: str, precision: int = 10, scale: int = 2) -> str:
-    """Median of a DOUBLE, its two middle values averaged as decimals, rounded half away from zero."""
-    return f"CAST(median(CAST(CAST({x} AS VARCHAR) AS DECIMAL(34,16))) AS DECIMAL({precision},{scale}))"
+    """Median of a DOUBLE, its two middle values averaged as decimals, rounded half away from zero; NULL if too large."""
+    return f"TRY_CAST(median(CAST(CAST({x} AS VARCHAR) AS DECIMAL(34,16))) AS DECIMAL({precision},{scale}))"
 
 
 def cleaned_sales_cte() -> str:
