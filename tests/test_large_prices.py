@@ -14,6 +14,7 @@ from immostat.schemas import MUTATION_COLUMNS
 
 JOBS = [
     runs.run_approx_district_medians,
+    runs.run_backfill_district_history,
 ]
 
 
