@@ -35,3 +35,7 @@ def test_statistics_leave_out_the_figure_only(spark, folder, job):
     found = job(spark, folder).where("code_postal = '75003' and annee = 2023 and mois = 1").first()
     assert (found.prix_m2_median, found.prix_m2_min, found.prix_m2_max) == (Decimal(11000), Decimal(10000), None)
     assert (found.nb_transactions, found.surface_moyenne, found.prix_m2_moyen) == (3, Decimal(10), Decimal(40007000))
+
+
+def test_daily_run_reports_the_year(spark, folder):
+    assert runs.run_daily_market(spark, folder).count() == 20
