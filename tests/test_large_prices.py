@@ -9,12 +9,15 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from immostat.operators.district_stats import DISTRICT_STATS_FIXED_SQL
 from immostat.plans import runs
 from immostat.schemas import MUTATION_COLUMNS
+from tests.compare import assert_same_rows
 
 JOBS = [
     runs.run_approx_district_medians,
     runs.run_backfill_district_history,
+    runs.run_district_stats_fixed,
 ]
 
 
@@ -37,5 +40,9 @@ def test_statistics_leave_out_the_figure_only(spark, folder, job):
     assert (found.nb_transactions, found.surface_moyenne, found.prix_m2_moyen) == (3, Decimal(10), Decimal(40007000))
 
 
+def test_statement_leaves_out_the_same(spark, folder):
+    assert_same_rows(runs.run_district_stats_fixed(spark, folder), folder, DISTRICT_STATS_FIXED_SQL)
+
+
 def test_daily_run_reports_the_year(spark, folder):
     assert runs.run_daily_market(spark, folder).count() == 20
