@@ -18,6 +18,7 @@ JOBS = [
     runs.run_approx_district_medians,
     runs.run_backfill_district_history,
     runs.run_district_stats_fixed,
+    runs.run_district_stats_monthly,
 ]
 
 
