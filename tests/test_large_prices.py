@@ -19,6 +19,7 @@ JOBS = [
     runs.run_backfill_district_history,
     runs.run_district_stats_fixed,
     runs.run_district_stats_monthly,
+    runs.run_process_paris_apartments,
 ]
 
 
