@@ -48,3 +48,7 @@ def test_statement_leaves_out_the_same(spark, folder):
 
 def test_daily_run_reports_the_year(spark, folder):
     assert runs.run_daily_market(spark, folder).count() == 20
+
+
+def test_quality_control_passes(spark, folder):
+    assert runs.run_quality_control(spark, folder).first().passed
