@@ -113,7 +113,7 @@ def stored_price_audit(stored: DataFrame, computed: DataFrame) -> DataFrame:
     """Compare stored monthly district prices with recomputed ones, one row per key present in either.
 
     ``status`` is 'missing' (only recomputed), 'unsupported' (only stored), 'equal' (median, minimum,
-    maximum and count agree) or 'outdated'. A stored null agrees with nothing.
+    maximum and count agree) or 'outdated'. A stored null agrees only with a figure too large for the table's type.
     """
     keys = ["code_postal", "annee", "mois"]
     measures = ["prix_m2_median", "prix_m2_min", "prix_m2_max", "nb_transactions"]
@@ -121,7 +121,7 @@ def stored_price_audit(stored: DataFrame, computed: DataFrame) -> DataFrame:
     c = computed.select(*keys, F.struct(*measures).alias("c"))
     same = F.lit(True)
     for m in measures:
-        same = same & F.coalesce(F.col(f"s.{m}") == F.col(f"c.{m}"), F.lit(False))
+        same = same & F.col(f"s.{m}").eqNullSafe(F.col(f"c.{m}"))
     status = (
         F.when(F.col("s").isNull(), "missing").when(F.col("c").isNull(), "unsupported").when(same, "equal").otherwise("outdated")
     )

@@ -52,3 +52,10 @@ def test_daily_run_reports_the_year(spark, folder):
 
 def test_quality_control_passes(spark, folder):
     assert runs.run_quality_control(spark, folder).first().passed
+
+
+def test_audit_after_a_backfill_finds_no_difference(spark, folder, scratch):
+    runs.run_backfill_district_history(spark, folder).write.parquet(f"{scratch}/prix_m2_arrondissement.parquet")
+    shutil.copyfile(f"{folder}/mutations.parquet", f"{scratch}/mutations.parquet")
+    audit = runs.run_stored_price_audit(spark, scratch)
+    assert {r.status for r in audit.select("status").distinct().collect()} == {"equal", "unsupported"}
