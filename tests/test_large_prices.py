@@ -21,6 +21,7 @@ JOBS = [
     runs.run_district_stats_monthly,
     runs.run_process_paris_apartments,
     runs.run_stream_district_stats_monthly,
+    runs.run_upsert_district_prices,
 ]
 
 
