@@ -104,3 +104,9 @@ def test_statistics_stream_reads_touched_months_only(spark, data_root, scratch):
 def test_quality_profile_reads_the_batch_once(spark, data_root):
     plan = _plan(runs.run_quality_profile(spark, f"{data_root}/sf0.001"))
     assert plan.count("ReadSchema:") == 1
+
+
+def test_records_of_several_lines_are_found_in_linear_time(spark, data_root):
+    plan = _plan(runs.run_csv_quoted_breaks_scan(spark, f"{data_root}/sf0.001"))
+    # A frame from the next row to the last is summed anew for every row.
+    assert "Window" in plan and "1, unboundedfollowing" not in plan
