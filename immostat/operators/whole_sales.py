@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from immostat.functions.digests import line_digest
 from immostat.functions.parsing import iso_date, lenient_number
 from immostat.operators.cleaning import annotate, area_ok, keep_condition, price_ok, with_sale_columns
 from immostat.rules import DEFAULT_RULES, MarketRules
@@ -20,27 +21,33 @@ def _anywhere(rules: MarketRules) -> Column:
 def _whole_sales(raw: DataFrame, kept: Column, rules: MarketRules) -> DataFrame:
     """One row per sale with a kept line, with the place of its kept lines.
 
-    Exact copies of a line count once. Only lines of sales with a kept line are compared with each other.
+    Exact copies of a line count once. Only kept lines are shuffled, each as a digest and the values used here.
     """
-    ids = raw.where(kept).select(F.col("id_mutation").alias("_id")).distinct()
-    lines = raw.join(ids, raw["id_mutation"].eqNullSafe(ids["_id"]), "left_semi").distinct()
-    own = F.col("_kept")
-    sales = annotate(lines, rules).withColumn("_kept", kept).groupBy("id_mutation").agg(
-        F.min(F.when(own, F.col("_cp"))).alias("code_postal"),
-        F.min(F.when(own, iso_date("date_mutation"))).alias("date_mutation"),
-        F.count_if(own).alias("flats"),
-        F.count(F.lit(1)).alias("sale_lines"),
-        F.max(F.when(own, F.col("_price"))).alias("valeur_fonciere"),
-        F.sum(F.when(own, F.col("_area"))).alias("surface_totale"),
-        F.max(F.when(own, lenient_number("longitude"))).alias("longitude"),
-        F.max(F.when(own, lenient_number("latitude"))).alias("latitude"),
+    lines = annotate(raw.where(kept).withColumn("_line", line_digest(raw.columns)), rules).select(
+        "id_mutation", "_line", "_cp", iso_date("date_mutation").alias("_date"), "_price", "_area",
+        lenient_number("longitude").alias("_east"), lenient_number("latitude").alias("_north"),
+    )
+    sales = lines.distinct().groupBy("id_mutation").agg(
+        F.min("_cp").alias("code_postal"),
+        F.min("_date").alias("date_mutation"),
+        F.count(F.lit(1)).alias("flats"),
+        F.max("_price").alias("valeur_fonciere"),
+        F.sum("_area").alias("surface_totale"),
+        F.max("_east").alias("longitude"),
+        F.max("_north").alias("latitude"),
     )
     return sales.withColumn("prix_m2", F.col("valeur_fonciere") / F.col("surface_totale"))
 
 
 def sale_unit_prices(raw: DataFrame, rules: MarketRules = DEFAULT_RULES) -> DataFrame:
     """Per sale with a kept line: flats, lines, the shared price and the price per m² of all flats together."""
-    return _whole_sales(with_sale_columns(raw, ["longitude", "latitude"]), keep_condition(rules), rules).drop("longitude", "latitude")
+    raw = with_sale_columns(raw, ["longitude", "latitude"])
+    lines = raw.select(F.col("id_mutation").alias("_id"), line_digest(raw.columns).alias("_line")).distinct()
+    counts = lines.groupBy("_id").agg(F.count(F.lit(1)).alias("sale_lines"))
+    sales = _whole_sales(raw, keep_condition(rules), rules)
+    return sales.join(counts, sales["id_mutation"].eqNullSafe(counts["_id"])).select(
+        "id_mutation", "code_postal", "date_mutation", "flats", "sale_lines", "valeur_fonciere", "surface_totale", "prix_m2"
+    )
 
 
 def single_flats(raw: DataFrame, rules: MarketRules = DEFAULT_RULES, anywhere: bool = False) -> DataFrame:

@@ -5,10 +5,13 @@ from __future__ import annotations
 import contextlib
 import datetime as dt
 import io
+import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from immostat.operators.deliveries import latest_delivery_rows
+from immostat.operators.whole_sales import single_flats
 from immostat.plans import landing, runs
 from immostat.plans.market import append_trends, read_trend_history
 from immostat.plans.transform import process_lake, process_sales
@@ -110,3 +113,18 @@ def test_records_of_several_lines_are_found_in_linear_time(spark, data_root):
     plan = _plan(runs.run_csv_quoted_breaks_scan(spark, f"{data_root}/sf0.001"))
     # A frame from the next row to the last is summed anew for every row.
     assert "Window" in plan and "1, unboundedfollowing" not in plan
+
+
+def _paris_flats(spark, folder):
+    return single_flats(spark.read.parquet(f"{folder}/mutations.parquet"))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        _paris_flats,
+    ],
+)
+def test_lines_are_compared_without_moving_their_text(spark, data_root, job):
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", _plan(job(spark, f"{data_root}/sf0.001")))
+    assert moved and not any("adresse_nom_voie" in columns for columns in moved)
