@@ -123,6 +123,7 @@ def _paris_flats(spark, folder):
     "job",
     [
         _paris_flats,
+        runs.run_sale_unit_prices,
     ],
 )
 def test_lines_are_compared_without_moving_their_text(spark, data_root, job):
