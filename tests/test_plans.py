@@ -119,11 +119,16 @@ def _paris_flats(spark, folder):
     return single_flats(spark.read.parquet(f"{folder}/mutations.parquet"))
 
 
+def _flats_anywhere(spark, folder):
+    return single_flats(spark.read.parquet(f"{folder}/mutations.parquet"), anywhere=True)
+
+
 @pytest.mark.parametrize(
     "job",
     [
         _paris_flats,
         runs.run_sale_unit_prices,
+        _flats_anywhere,
     ],
 )
 def test_lines_are_compared_without_moving_their_text(spark, data_root, job):
