@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from immostat.operators.deliveries import latest_delivery_rows
+from immostat.operators.quality import duplicate_count, duplicate_groups
 from immostat.operators.whole_sales import single_flats
 from immostat.plans import landing, runs
 from immostat.plans.market import append_trends, read_trend_history
@@ -134,3 +135,16 @@ def _flats_anywhere(spark, folder):
 def test_lines_are_compared_without_moving_their_text(spark, data_root, job):
     moved = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", _plan(job(spark, f"{data_root}/sf0.001")))
     assert moved and not any("adresse_nom_voie" in columns for columns in moved)
+
+
+def test_only_lines_with_a_repeated_hash_are_grouped_whole(spark, data_root):
+    plan = _plan(runs.run_duplicate_groups(spark, f"{data_root}/sf0.001"))
+    assert "BroadcastHashJoin LeftSemi" in plan
+
+
+def test_copies_are_lines_equal_in_every_column(spark):
+    # Made-up lines that differ only in where a null or a separator stands.
+    rows = [(None, "a"), ("a", None), ("", "a"), ("a", ""), ("1:a", "-"), ("1", ":a-"), ("-", None), (None, "-")]
+    df = spark.createDataFrame(rows + [("a", None)] * 2, "x string, y string")
+    assert duplicate_count(df).first().nb_doublons == 2
+    assert [tuple(r) for r in duplicate_groups(df).collect()] == [("a", None, 3)]
