@@ -130,6 +130,7 @@ def _flats_anywhere(spark, folder):
         _paris_flats,
         runs.run_sale_unit_prices,
         _flats_anywhere,
+        runs.run_quality_profile,
     ],
 )
 def test_lines_are_compared_without_moving_their_text(spark, data_root, job):
