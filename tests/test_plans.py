@@ -131,6 +131,7 @@ def _flats_anywhere(spark, folder):
         runs.run_sale_unit_prices,
         _flats_anywhere,
         runs.run_quality_profile,
+        runs.run_duplicate_count,
     ],
 )
 def test_lines_are_compared_without_moving_their_text(spark, data_root, job):
