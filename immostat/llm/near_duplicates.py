@@ -237,12 +237,23 @@ def verify_families(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.RecordBatch.from_arrays([pa.array(x) for x in (ids, near, links, texts)], ["node", "near", "links", "texts"])
 
 
+def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Iterator[np.ndarray]]]:
+    """Each batch with the n-grams of its texts, one text at a time.
+
+    Hashed words are let go at the end of a task, as its Python process stays for other tasks.
+    """
+    try:
+        for batch in batches:
+            yield batch, (shingles(t.as_py()) for t in batch.column("text"))
+    finally:
+        _HASHED.clear()
+
+
 def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Set key and signature of each text."""
-    for batch in batches:
-        sets = [shingles(t) for t in batch.column("text").to_pylist()]
-        keys = pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary())
-        signs = pa.array([signature(s).tobytes() if len(s) else None for s in sets], pa.binary())
+    for batch, sets in _shingle_sets(batches):
+        both = [(xxhash.xxh3_128_digest(s.tobytes()), signature(s).tobytes() if len(s) else None) for s in sets]
+        keys, signs = (pa.array([b[k] for b in both], pa.binary()) for k in range(2))
         yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("text_key"), keys, signs], ["id", "text_key", "set_key", "signature"])
 
 
@@ -349,10 +360,10 @@ def _marked(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def _with_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sets = [shingles(t) for t in batch.column("text").to_pylist()]
+    for batch, sets in _shingle_sets(batches):
+        packed = [s.tobytes() for s in sets]
         yield pa.RecordBatch.from_arrays(
-            [*batch.columns[:3], pa.array([len(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())],
+            [*batch.columns[:3], pa.array([len(s) // 8 for s in packed], pa.int64()), pa.array(packed, pa.binary())],
             ["family", "text_id", "copies", "n", "shingles"],
         )
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -60,6 +60,14 @@ class WordHashes(dict):
 _HASHES = WordHashes()
 
 
+def letting_go(results: Iterator) -> Iterator:
+    """The results of a task. Its words are let go at the end, as its Python process stays for other tasks."""
+    try:
+        yield from results
+    finally:
+        _HASHES.clear()
+
+
 def repeated_words(words: np.ndarray, window: int = WINDOW) -> int:
     """Words that lie in a window of ``window`` words found twice or more, the first one included."""
     if len(words) <= window:
@@ -123,8 +131,8 @@ def labelled_features(docs: DataFrame, labels: DataFrame, most: int = MAX_LABELL
     )
 
     @F.pandas_udf("array<double>")
-    def features(texts: pd.Series) -> pd.Series:
-        return pd.Series([text_statistics(t)[1] for t in texts])
+    def features(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        return letting_go(pd.Series([text_statistics(t)[1] for t in texts]) for texts in batches)
 
     rows = (
         docs.select("doc_id", "text")
@@ -143,7 +151,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, most: int = MAX_LABELLED)
     return train(*labelled_features(docs, labels, most), list(FEATURES.values()))
 
 
-def judge(texts: list[str | None], model: TreeEnsemble) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def judge(texts: Iterable[str | None], model: TreeEnsemble) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Counts, whether the fixed limits fail, and whether each text is kept."""
     both = [text_statistics(t) for t in texts]
     counts = np.array([b[0] for b in both], np.int64).reshape(-1, len(COUNTS))
@@ -157,20 +165,21 @@ def score_documents(docs: DataFrame, model: TreeEnsemble) -> DataFrame:
 
     def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, failed, kept = judge(batch.column("text").to_pylist(), model)
+            counts, failed, kept = judge((t.as_py() for t in batch.column("text")), model)
             columns = [batch.column("doc_id"), *map(pa.array, counts.T), pa.array(failed), pa.array(kept)]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", *COUNTS, "base_failed", "kept"])
 
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, " + ", ".join(f"{c} long" for c in COUNTS)
-    return docs.select("doc_id", "text").mapInArrow(judged, schema + ", base_failed boolean, kept boolean")
+    schema += ", base_failed boolean, kept boolean"
+    return docs.select("doc_id", "text").mapInArrow(lambda batches: letting_go(judged(batches)), schema)
 
 
 def is_good(text: Column, model: TreeEnsemble) -> Column:
     """True for texts that pass the fixed limits and the model."""
 
     @F.pandas_udf("boolean")
-    def kept(texts: pd.Series) -> pd.Series:
-        return pd.Series(judge(list(texts), model)[2])
+    def kept(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        return letting_go(pd.Series(judge(texts, model)[2]) for texts in batches)
 
     return kept(text)
 
