@@ -3,7 +3,7 @@
 A word is folded merge by merge: each step joins all neighbours of the lowest rank, until no two have one. Pieces
 are characters: a byte has its ISO-8859-1 character, the piece with id i the character 256 + i. So a word in any
 state is a string, a merge replaces two characters by one, and of several merges the least string has the lowest
-rank. The merges are a literal map, so the work is one projection and no join. The most frequent distinct words are
+rank. The merges are one map that every task holds, so the work is one projection and no join. The most frequent distinct words are
 folded once, beforehand, into a second map; all other words are folded where they stand. Both maps reach the tasks
 as scalar subqueries (see :func:`held`).
 """
@@ -33,8 +33,9 @@ FREQUENT_WORDS = 300_000
 SAMPLED_DOCUMENTS = 30_000
 #: The frequent words are few bytes but much work; a stated number keeps them from being merged into one task.
 FOLDING_TASKS = 64
-#: A literal map is searched from end to end, so it is cut into many small ones by a hash.
+#: A map is searched from end to end, so it is cut into many small ones by a hash.
 BUCKETS = 1 << 14
+MERGES = "array<map<string,string>>"
 #: Every two characters that stand side by side.
 NEIGHBOURS = r"(?s)(?=(..))"
 #: Characters below stand for single bytes.
@@ -50,14 +51,14 @@ def read_ranks(path: str) -> dict[str, int]:
         return {base64.b64decode(piece).decode("iso-8859-1"): int(rank) for piece, rank in lines}
 
 
-def held(spark: SparkSession, literal: Column) -> Column:
-    """A large literal as a scalar subquery.
+def held(spark: SparkSession, text: str, kind: str) -> Column:
+    """A large value of type ``kind``, given as JSON, as a scalar subquery.
 
-    Its value travels to the tasks as one block of bytes. The literal itself would be unpacked entry by
-    entry in every task, and printed in every description of the plan. Select it as a column first, then
-    use that column once: higher-order functions take no subqueries themselves.
+    Its value travels to the tasks as one block of bytes. A literal would be unpacked entry by entry in every
+    task, and printed in every description of the plan, the subquery's own included; so the text is a row of data.
+    Select the value as a column first, then use that column once: higher-order functions take no subqueries themselves.
     """
-    return spark.range(1).select(literal.alias("value")).scalar()
+    return spark.createDataFrame([(text,)], "text string").select(F.from_json("text", kind).alias("value")).scalar()
 
 
 def _bucket(key: Column) -> Column:
@@ -87,8 +88,8 @@ def last_merge(piece: str, ranks: dict[str, int]) -> list[str]:
     return parts
 
 
-def merge_literal(ranks: dict[str, int]) -> Column:
-    """The merges as a literal, cut into buckets: from two characters to their joint one followed by the two.
+def merge_buckets(ranks: dict[str, int]) -> str:
+    """The merges as JSON of type ``MERGES``, cut into buckets: from two characters to their joint one followed by the two.
 
     A piece always comes about by the same last merge, since its bytes alone decide about all merges before.
     """
@@ -98,7 +99,7 @@ def merge_literal(ranks: dict[str, int]) -> Column:
         if len(parts) == 2:
             pair = "".join(_character(part, ranks) for part in parts)
             buckets[zlib.crc32(pair.encode()) % BUCKETS][pair] = _character(piece, ranks) + pair
-    return F.from_json(F.lit(json.dumps(buckets)), "array<map<string,string>>")
+    return json.dumps(buckets)
 
 
 def byte_ids(ranks: dict[str, int]) -> Column:
@@ -150,12 +151,12 @@ def split_words(text: Column) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PATTERN), F.lit(0))
 
 
-def frequent_words(docs: DataFrame, merges: Column, text_col: str = "text") -> Column:
+def frequent_words(docs: DataFrame, merges: str, text_col: str = "text") -> Column:
     """Pieces of at most ``FREQUENT_WORDS`` frequent words of a sample as one value, cut into buckets."""
     share = min(1.0, SAMPLED_DOCUMENTS / max(1, docs.count()))
     words = docs.sample(share, seed=1).select(F.explode(split_words(docs[text_col])).alias("word"))
     often = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(FREQUENT_WORDS).repartition(FOLDING_TASKS, "word")
-    work = often.select("word", held(docs.sparkSession, merges).alias("merges"))
+    work = often.select("word", held(docs.sparkSession, merges, MERGES).alias("merges"))
     entries = work.select("word", _with(F.col("merges"), lambda own: fold_word(F.col("word"), own)).alias("pieces"))
     filled = entries.groupBy(_bucket(F.col("word")).alias("bucket")).agg(
         F.map_from_entries(F.collect_list(F.struct("word", "pieces"))).alias("entries")
@@ -190,10 +191,10 @@ def packed(ids: Column, size: int) -> Column:
 def encode_documents(docs: DataFrame, rank_file: str, text_col: str = "text") -> DataFrame:
     """``docs`` as struct ``row`` with ``token_ids``, by the ranks of a .tiktoken file."""
     ranks = read_ranks(rank_file)
-    merges = merge_literal(ranks)
+    merges = merge_buckets(ranks)
     rows = docs.select(
         F.struct("*").alias("row"), docs[text_col].alias("text"),
-        held(docs.sparkSession, merges).alias("merges"), frequent_words(docs, merges, text_col).alias("frequent"),
+        held(docs.sparkSession, merges, MERGES).alias("merges"), frequent_words(docs, merges, text_col).alias("frequent"),
     )
     ids = encode(F.col("text"), F.col("merges"), F.col("frequent"), byte_ids(ranks))
     return rows.select("row", ids.alias("token_ids"))

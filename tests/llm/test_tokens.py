@@ -127,3 +127,9 @@ def test_byte_pairs_equal_tiktoken(spark, odd_docs, odd_rows, no_docs, tokenizer
     monkeypatch.setattr(byte_pairs, "FREQUENT_WORDS", 10)
     for row in encode_documents(spark.createDataFrame([(t,) for t in texts], "text string"), path).collect():
         assert row.token_ids == own.encode_ordinary(row.row.text)
+
+
+def test_descriptions_of_plans_leave_out_the_merges(odd_docs, tokenizer_dir, capsys):
+    encode_documents(odd_docs, os.path.join(tokenizer_dir, "byte_bpe_multi_50k.tiktoken")).explain()
+    described = capsys.readouterr().out
+    assert "Subquery" in described and len(described) < 500_000
